@@ -119,6 +119,14 @@ DEFAULTS: dict[str, dict[str, object]] = {
 LINE_DEFAULTS = {("purchase_order", "received_qty")}
 
 
+def _fill_field(field: str, value: Column):
+    return lambda line: line.withField(field, F.coalesce(line[field], value))
+
+
+def _count_nulls(field: str):
+    return lambda acc, line: acc + F.when(line[field].isNull(), 1).otherwise(0)
+
+
 def apply_defaults(df: DataFrame, table: str) -> DataFrame:
     """Fills the declared defaults of one table; nothing else changes."""
     out = df
@@ -126,9 +134,7 @@ def apply_defaults(df: DataFrame, table: str) -> DataFrame:
         lit = F.lit(value)
         if (table, column) in LINE_DEFAULTS:
             dtype = SCHEMAS[table]["lines"].dataType.elementType[column].dataType
-            out = out.withColumn("lines", F.transform(
-                "lines", lambda l, c=column, v=lit, t=dtype: l.withField(
-                    c, F.coalesce(l[c], v.cast(t)))))
+            out = out.withColumn("lines", F.transform("lines", _fill_field(column, lit.cast(dtype))))
         else:
             out = out.withColumn(column, F.coalesce(F.col(column), lit.cast(df.schema[column].dataType)))
     return out
@@ -140,7 +146,7 @@ def default_fill_counts(df: DataFrame, table: str) -> DataFrame:
     for column in DEFAULTS.get(table, {}):
         if (table, column) in LINE_DEFAULTS:
             missing = F.aggregate(F.coalesce("lines", F.array()), F.lit(0).cast("long"),
-                                  lambda acc, l, c=column: acc + F.when(l[c].isNull(), 1).otherwise(0))
+                                  _count_nulls(column))
             aggs.append(F.sum(missing).alias(column))
         else:
             aggs.append(F.count_if(F.col(column).isNull()).alias(column))

@@ -1,7 +1,7 @@
 """Typed scans of the document tables and the sinks that jobs write to."""
 
-from tradeledger.sources.sinks import materialize, run_dir, work_root, write_table
+from tradeledger.sources.sinks import checkpointed, materialize, run_dir, work_root, write_table
 from tradeledger.sources.tables import SchemaMismatch, once, read_stream, read_table, table_path
 
-__all__ = ["SchemaMismatch", "materialize", "once", "read_stream", "read_table", "run_dir",
+__all__ = ["SchemaMismatch", "checkpointed", "materialize", "once", "read_stream", "read_table", "run_dir",
            "table_path", "work_root", "write_table"]
