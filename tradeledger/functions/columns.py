@@ -77,8 +77,9 @@ def thb_value(amount: str | Column, rate: str | Column, currency: str | Column,
               fx: Mapping[str, Decimal]) -> Column:
     """Amount in THB: by the document's own rate when above 0, else by the currency's fixed rate.
 
-    Null when neither rate exists (the document is unconverted).
+    Null when neither rate exists (the document is unconverted). The product keeps all its
+    decimals; sums of it are rounded once, at the end.
     """
     r = col(rate)
     use = F.when(r > 0, r).otherwise(fx_rate(currency, fx))
-    return (nz(amount) * use).cast(DEC_WIDE)
+    return nz(amount) * use

@@ -10,6 +10,7 @@ later note can still fit. That makes posting order-dependent across items; see
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from tradeledger.operators.ordered import running_sums
 from tradeledger.sources.sinks import checkpointed
 from tradeledger.schemas import DEC_WIDE
 
+log = logging.getLogger(__name__)
+
 EVENT_ORDER = ("event_ts", "event_id")
 ARRIVAL_ORDER = ("received_ts", "event_id")
 
@@ -202,6 +205,7 @@ def decide_deliveries(opening: DataFrame, moves: DataFrame, pending: DataFrame,
         if verdicts.where(F.col("v").isNull()).limit(1).count() == 0:
             break
         rounds += 1
+        log.info("delivery posting round %d", rounds)
         if rounds > max_rounds:
             raise PostingDidNotConverge(f"delivery posting undecided after {max_rounds} rounds")
         state = verdicts.select("note", "v")
