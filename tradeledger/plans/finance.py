@@ -52,8 +52,10 @@ def invoice_intake(spark: SparkSession, tables_dir: str, out: str | None = None)
     t = Tables(spark, tables_dir)
     out = output_dir(spark, "invoice_intake", out)
     resolved = documents.apply_defaults(_links(t), "invoice")
-    valid = (F.col("type").isin("AP", "AR") & F.col("status").isin(*STATUS_DOMAINS["invoice"])
-             & F.col("entity_found") & F.coalesce(F.col("related_order_found"), F.lit(True)))
+    valid = F.coalesce(
+        F.col("type").isin("AP", "AR") & F.col("status").isin(*STATUS_DOMAINS["invoice"])
+        & F.col("entity_found") & F.coalesce(F.col("related_order_found"), F.lit(True)),
+        F.lit(False))
     checked = materialize(resolved.withColumn("valid", valid), f"{out}/checked")
     write_table(checked.where("valid").drop("valid", "entity_found", "related_order_found"),
                 f"{out}/invoice")
