@@ -17,7 +17,8 @@ from tradeledger.functions import dec
 from tradeledger.operators import costs
 from tradeledger.streaming import state as st
 
-_KEY = F.struct(*[F.col(c) for c in costs.ADJUSTMENT_ORDER])
+def _key():
+    return F.struct(*[F.col(c) for c in costs.ADJUSTMENT_ORDER])
 
 
 def current_costs(spark: SparkSession, items: DataFrame, state: str,
@@ -48,7 +49,7 @@ class CostBatchPoster:
         new = new.persist()
         base = current_costs(spark, self.items, state, before=batch_id)
 
-        first = new.groupBy(F.col("item").alias("sku")).agg(F.min(_KEY).alias("__first"))
+        first = new.groupBy(F.col("item").alias("sku")).agg(F.min(_key()).alias("__first"))
         late = (first.join(base, "sku").where(F.col("__first") <= F.col("__last"))
                 .select("sku"))
         on_time = new.join(late.select(F.col("sku").alias("item")), "item", "left_anti")
@@ -65,7 +66,7 @@ class CostBatchPoster:
                    + F.when(recorded & (F.col("dd") != 0), 1).otherwise(0))
         sums = new.groupBy(F.col("item").alias("sku")).agg(
             F.sum("dl").alias("__sl"), F.sum("dd").alias("__sd"),
-            F.sum(emitted).alias("__n"), F.max(_KEY).alias("__max"))
+            F.sum(emitted).alias("__n"), F.max(_key()).alias("__max"))
         after = base.join(sums, "sku", "left").select(
             "sku", (F.col("__cl0") + F.coalesce("__sl", F.lit(0))).alias("__cl0"),
             (F.col("__cd0") + F.coalesce("__sd", F.lit(0))).alias("__cd0"),
