@@ -31,11 +31,19 @@ def _attach(rows: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def running_sums(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
-                 bucket: Column, values: Mapping[str, Column], *,
+                 bucket: Column | None, values: Mapping[str, Column], *,
                  inclusive: bool = True) -> DataFrame:
     """Adds one column per entry of ``values``: its sum over earlier rows of the group in
-    ``order`` (and the row itself when ``inclusive``). Sums of no rows are 0."""
+    ``order`` (and the row itself when ``inclusive``). Sums of no rows are 0.
+
+    ``bucket=None`` runs one plain window per group; callers use it only for inputs whose
+    size they have checked, where a whole group fits one task."""
     by = list(by)
+    if bucket is None:
+        frame = (Window.partitionBy(*by).orderBy(*_cols(order))
+                 .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+        return df.select("*", *[F.coalesce(F.sum(expr).over(frame), F.lit(0)).alias(name)
+                                for name, expr in values.items()])
     staged = df.withColumn(_B, bucket)
     for name, expr in values.items():
         staged = staged.withColumn(f"__v_{name}", expr)

@@ -150,41 +150,65 @@ def missing_links(src: DataFrame, table: str, field: str, targets: DataFrame, *,
                       value=F.col(field), name=name)
 
 
-def parties_of_type(party: DataFrame, party_type: str) -> DataFrame:
-    return party.where(F.col("party_type") == party_type).select(F.col("name").alias("key"))
+# Declared links: (table, field, target). Targets name a document table, a party type or
+# the item master.
+LINKS: tuple[tuple[str, str, str], ...] = (
+    ("quotation", "customer", "Customer"),
+    ("sales_order", "customer", "Customer"),
+    ("delivery_note", "customer", "Customer"),
+    ("purchase_order", "supplier", "Supplier"),
+    ("sales_order", "quote", "quotation"),
+    ("delivery_note", "sales_order", "sales_order"),
+    ("purchase_order", "parent_po", "purchase_order"),
+    ("quotation", "amended_from", "quotation"),
+    ("sales_order", "amended_from", "sales_order"),
+    ("purchase_order", "amended_from", "purchase_order"),
+    ("delivery_note", "amended_from", "delivery_note"),
+    ("customs_gap", "product", "stock_item"),
+    ("customs_gap", "shipment", "shipment"),
+    ("customs_gap", "po", "purchase_order"),
+)
+LINE_ITEM_TABLES = ("quotation", "sales_order", "purchase_order", "delivery_note")
+
+
+def link_targets(tables: dict[str, DataFrame]) -> DataFrame:
+    """target, key: every value a link may point to, tagged with what it names."""
+    party = tables["party"].where(F.col("party_type").isin(*PARTY_TYPES)).select(
+        F.col("party_type").alias("target"), F.col("name").alias("key"))
+    skus = tables["stock_item"].where(non_empty("sku")).select(
+        F.lit("stock_item").alias("target"), F.col("sku").alias("key"))
+    out = party.unionByName(skus)
+    for t in sorted({target for _, _, target in LINKS} - {"Customer", "Supplier", "stock_item"}):
+        out = out.unionByName(tables[t].select(F.lit(t).alias("target"), F.col("name").alias("key")))
+    return out.distinct()
 
 
 def check_links(tables: dict[str, DataFrame]) -> DataFrame:
     """Every declared link that is not empty and whose target does not exist.
 
-    ``tables`` holds the document tables, copies already counted once.
+    All link values of all tables are tagged with their target and checked in one
+    anti-join against one tagged table of target keys: one shuffle of the link values
+    instead of one per link, and hot values are split by adaptive skew handling. Copies of
+    a document give equal violation rows, which are removed at the end.
     """
-    party = tables["party"]
-    customers = parties_of_type(party, "Customer")
-    suppliers = parties_of_type(party, "Supplier")
-    skus = tables["stock_item"].where(non_empty("sku")).select(F.col("sku").alias("key"))
-
-    def names(t: str) -> DataFrame:
-        return tables[t].select(F.col("name").alias("key"))
-
-    frames = [
-        missing_links(tables["quotation"], "quotation", "customer", customers),
-        missing_links(tables["sales_order"], "sales_order", "customer", customers),
-        missing_links(tables["delivery_note"], "delivery_note", "customer", customers),
-        missing_links(tables["purchase_order"], "purchase_order", "supplier", suppliers),
-        missing_links(tables["sales_order"], "sales_order", "quote", names("quotation")),
-        missing_links(tables["delivery_note"], "delivery_note", "sales_order", names("sales_order")),
-        missing_links(tables["purchase_order"], "purchase_order", "parent_po",
-                      names("purchase_order")),
-        missing_links(tables["customs_gap"], "customs_gap", "product", skus),
-        missing_links(tables["customs_gap"], "customs_gap", "shipment", names("shipment")),
-        missing_links(tables["customs_gap"], "customs_gap", "po", names("purchase_order")),
-    ]
-    for t in ("quotation", "sales_order", "purchase_order", "delivery_note"):
-        frames.append(missing_links(tables[t], t, "amended_from", names(t)))
-        lines = tables[t].select("name", F.inline("lines")).select("name", "idx", "item")
-        frames.append(missing_links(lines, t, "item", skus, idx=F.col("idx")))
-    return _union(frames)
+    probes = []
+    for table, field, target in LINKS:
+        probes.append(tables[table].select(
+            F.lit(table).alias("table_name"), F.col("name"), F.lit(None).cast("int").alias("idx"),
+            F.lit(field).alias("field"), F.col(field).alias("value"), F.lit(target).alias("target")))
+    for table in LINE_ITEM_TABLES:
+        lines = tables[table].select("name", F.inline("lines"))
+        probes.append(lines.select(
+            F.lit(table).alias("table_name"), F.col("name"), F.col("idx").cast("int"),
+            F.lit("item").alias("field"), F.col("item").alias("value"),
+            F.lit("stock_item").alias("target")))
+    links = _union(probes).where(non_empty("value"))
+    targets = link_targets(tables)
+    broken = links.join(targets, (links["target"] == targets["target"])
+                        & (links["value"] == targets["key"]), "left_anti")
+    return broken.select(
+        "table_name", "name", "idx", "field", F.lit("missing_link").alias("rule"),
+        F.lit("error").alias("severity"), "value").distinct()
 
 
 def duplicate_skus(items: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.functions import dec, is_true, nz, plain_signed
 from tradeledger.operators.ordered import running_sums
-from tradeledger.sources.sinks import checkpointed
+from tradeledger.sources.sinks import stage
 from tradeledger.schemas import DEC_WIDE
 
 log = logging.getLogger(__name__)
@@ -162,7 +162,8 @@ def static_reasons(counted: DataFrame, items: DataFrame) -> DataFrame:
 
 def decide_deliveries(opening: DataFrame, moves: DataFrame, pending: DataFrame, *,
                       fixed: DataFrame | None = None, order: Sequence[str] = EVENT_ORDER,
-                      max_rounds: int = 500, checkpoint: bool = True) -> DataFrame:
+                      max_rounds: int = 500, checkpoint: bool = True,
+                      plain_window_rows: int = 2_000_000) -> DataFrame:
     """Accept or reject every pending note exactly as one-at-a-time posting in ``order`` would.
 
     ``opening`` (sku, p0, d0) holds the balances of known items before the first move;
@@ -189,7 +190,9 @@ def decide_deliveries(opening: DataFrame, moves: DataFrame, pending: DataFrame,
     mv = mv.join(ok_notes.unionByName(fixed.select("note")) if fixed is not None else ok_notes,
                  "note", "left_semi")
     if checkpoint:
-        mv = checkpointed(mv)
+        mv = stage(mv, "moves")
+    # A whole item's moves may go to one task only when all moves together are small.
+    bucket = F.to_date(F.col(order[0])) if mv.count() > plain_window_rows else None
     # Pending notes without a move on a known item have nothing to check.
     with_moves = mv.where("is_submit").select("note").distinct().withColumn("__m", F.lit(True))
     verdicts = verdicts.join(with_moves, "note", "left").select(
@@ -197,7 +200,7 @@ def decide_deliveries(opening: DataFrame, moves: DataFrame, pending: DataFrame,
         F.when(F.col("v").isNull() & F.col("__m").isNull(), F.lit(True)).otherwise(F.col("v"))
          .alias("v"), "reason")
     if checkpoint:
-        verdicts = checkpointed(verdicts)
+        verdicts = stage(verdicts, "verdicts")
     if fixed is not None:
         fixed_v = fixed.select("note", F.col("accepted").alias("v"))
     rounds = 0
@@ -216,7 +219,7 @@ def decide_deliveries(opening: DataFrame, moves: DataFrame, pending: DataFrame,
         undecided_submit = F.col("v").isNull() & F.col("is_submit")
         zero = F.lit(0).cast(DEC_WIDE)
         sums = running_sums(
-            m, ["sku"], list(order), F.to_date(F.col(order[0])),
+            m, ["sku"], list(order), bucket,
             {"__lp": F.when(accepted | undecided_submit, F.col("dp")).otherwise(zero),
              "__ld": F.when(accepted | undecided_submit, F.col("dd")).otherwise(zero),
              "__hp": F.when(accepted, F.col("dp")).otherwise(zero),
@@ -234,7 +237,7 @@ def decide_deliveries(opening: DataFrame, moves: DataFrame, pending: DataFrame,
             "note", "submit_event_id", F.coalesce(F.col("v"), new_v).alias("v"),
             F.when(F.col("v").isNull() & F.col("__fail"), F.lit("negative_stock"))
              .otherwise(F.col("reason")).alias("reason"))
-        verdicts = checkpointed(verdicts) if checkpoint else verdicts.cache()
+        verdicts = stage(verdicts, "verdicts") if checkpoint else verdicts.cache()
     return verdicts.select("note", "submit_event_id", F.col("v").alias("accepted"), "reason")
 
 

@@ -19,22 +19,21 @@ def check_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     out = None
     for table in LINE_TABLES:
-        part = quality.check_lines(t.docs(table), table)
+        part = quality.check_lines(t.raw(table), table)
         out = part if out is None else out.unionByName(part)
-    return out.select("table_name", "name", "idx", "rule", "severity")
+    return out.select("table_name", "name", "idx", "rule", "severity").distinct()
 
 
 def warn_missing_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pos = Tables(spark, tables_dir).docs("purchase_order")
+    pos = Tables(spark, tables_dir).raw("purchase_order")
     return quality.warn_missing_invoice(pos).select("name", F.col("value").alias("status"),
-                                                    "rule", "severity")
+                                                    "rule", "severity").distinct()
 
 
 def _schema_violations(t: Tables) -> DataFrame:
     out = None
     for table in SCHEMA_CHECKED:
-        df = t.rows(table) if table == "party" else t.docs(table)
-        part = quality.check_schema(df, table)
+        part = quality.check_schema(t.raw(table), table)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -49,16 +48,15 @@ def duplicate_supplementary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_supplementary(pos, pos)
 
 
-def _doc_tables(t: Tables) -> dict[str, DataFrame]:
-    tables = {name: t.docs(name) for name in ("quotation", "sales_order", "purchase_order",
-                                              "delivery_note", "shipment", "customs_gap")}
-    tables["party"] = t.rows("party")
-    tables["stock_item"] = t.raw("stock_item")
-    return tables
+def _link_tables(t: Tables) -> dict[str, DataFrame]:
+    """Raw tables for link checks; copies give equal violation rows, removed afterwards."""
+    return {name: t.raw(name) for name in ("quotation", "sales_order", "purchase_order",
+                                            "delivery_note", "shipment", "customs_gap", "party",
+                                            "stock_item")}
 
 
 def check_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = quality.check_links(_doc_tables(Tables(spark, tables_dir)))
+    v = quality.check_links(_link_tables(Tables(spark, tables_dir)))
     return v.select("table_name", "name", "idx", "field", "value")
 
 
@@ -96,16 +94,15 @@ def data_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every schema, line, link, uniqueness and business check over all document tables, as
     one violation table: table_name, name, idx, field, rule, severity, value."""
     t = Tables(spark, tables_dir)
-    docs = _doc_tables(t)
-    parts = [_schema_violations(t), quality.check_links(docs)]
+    parts = [_schema_violations(t), quality.check_links(_link_tables(t))]
     for table in LINE_TABLES:
-        parts.append(quality.check_lines(t.docs(table), table))
+        parts.append(quality.check_lines(t.raw(table), table))
     parts.append(quality.check_price_history(t.raw("stock_item")).select(
         F.lit("stock_item").alias("table_name"), F.col("sku").alias("name"),
         F.col("idx").cast("int").alias("idx"), F.lit("price_history").alias("field"), "rule",
         "severity", F.lit(None).cast("string").alias("value")))
-    parts.append(quality.check_delivery_orders(t.docs("delivery_note")))
-    parts.append(quality.warn_missing_invoice(t.docs("purchase_order")))
+    parts.append(quality.check_delivery_orders(t.raw("delivery_note")))
+    parts.append(quality.warn_missing_invoice(t.raw("purchase_order")))
     dup = quality.check_unique({"stock_item": t.raw("stock_item"), "party": t.raw("party"),
                                 "customs_gap": t.raw("customs_gap")})
     parts.append(dup.select("table_name", F.col("key").alias("name"),

@@ -78,8 +78,8 @@ def delivery_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_delivery_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    notes = Tables(spark, tables_dir).docs("delivery_note")
-    return quality.check_delivery_orders(notes).select("name", "rule", "severity")
+    notes = Tables(spark, tables_dir).raw("delivery_note")
+    return quality.check_delivery_orders(notes).select("name", "rule", "severity").distinct()
 
 
 def delivery_note_violations(notes: DataFrame, party: DataFrame, sales_orders: DataFrame,

@@ -53,3 +53,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     so that iterative jobs keep a short lineage and survive lost executors."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Writes an intermediate result as parquet under the session's shared checkpoint folder
+    and reads it back: the lineage is cut like a checkpoint, and the plan that reads it
+    carries nothing of the plan that wrote it."""
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/tradeledger/stage/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
