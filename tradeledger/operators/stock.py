@@ -163,7 +163,8 @@ def static_reasons(counted: DataFrame, items: DataFrame) -> DataFrame:
 def decide_deliveries(opening: DataFrame, moves: DataFrame, pending: DataFrame, *,
                       fixed: DataFrame | None = None, order: Sequence[str] = EVENT_ORDER,
                       max_rounds: int = 500, checkpoint: bool = True,
-                      plain_window_rows: int = 2_000_000) -> DataFrame:
+                      plain_window_rows: int = 2_000_000,
+                      chain_scan_rows: int = 100_000) -> DataFrame:
     """Accept or reject every pending note exactly as one-at-a-time posting in ``order`` would.
 
     ``opening`` (sku, p0, d0) holds the balances of known items before the first move;
@@ -205,8 +206,10 @@ def decide_deliveries(opening: DataFrame, moves: DataFrame, pending: DataFrame,
         fixed_v = fixed.select("note", F.col("accepted").alias("v"))
     rounds = 0
     while True:
-        if verdicts.where(F.col("v").isNull()).limit(1).count() == 0:
+        undecided = verdicts.where(F.col("v").isNull()).count()
+        if undecided == 0:
             break
+        walk_chains = chain_scan_rows > 0
         rounds += 1
         log.info("delivery posting round %d", rounds)
         if rounds > max_rounds:
@@ -225,22 +228,103 @@ def decide_deliveries(opening: DataFrame, moves: DataFrame, pending: DataFrame,
              "__hp": F.when(accepted, F.col("dp")).otherwise(zero),
              "__hd": F.when(accepted, F.col("dd")).otherwise(zero)},
             inclusive=False)
-        cand = sums.where(undecided_submit)
-        fits = ((F.col("p0") + F.col("__lp") + F.col("dp") >= 0)
-                & (F.col("d0") + F.col("__ld") + F.col("dd") >= 0))
-        fails = ((F.col("p0") + F.col("__hp") + F.col("dp") < 0)
-                 | (F.col("d0") + F.col("__hd") + F.col("dd") < 0))
-        decided = cand.groupBy("note").agg(F.bool_and(fits).alias("__fit"),
-                                           F.bool_or(fails).alias("__fail"))
-        new_v = F.when(F.col("__fail"), F.lit(False)).when(F.col("__fit"), F.lit(True))
+        und = sums.where(F.col("v").isNull()).withColumns({
+            "__fit": (F.col("p0") + F.col("__lp") + F.col("dp") >= 0)
+                     & (F.col("d0") + F.col("__ld") + F.col("dd") >= 0),
+            "__failh": (F.col("p0") + F.col("__hp") + F.col("dp") < 0)
+                       | (F.col("d0") + F.col("__hd") + F.col("dd") < 0)})
+        per_note = und.where("is_submit").groupBy("note").agg(
+            F.bool_and("__fit").alias("__fit"), F.bool_or("__failh").alias("__fail"),
+            F.count_if(~F.col("__fit")).alias("__n_unfit"),
+            F.max(F.when(~F.col("__fit"), F.col("sku"))).alias("__unfit_sku"))
+        if walk_chains:
+            per_note = stage(per_note, "bounds") if checkpoint else per_note.cache()
+            scanned = _chain_scan(und.drop("__fit", "__failh"), per_note, order, chain_scan_rows)
+            decided = per_note.join(scanned, "note", "left")
+        else:
+            decided = per_note.withColumn("__scan", F.lit(None).cast("boolean"))
+        new_v = (F.when(F.col("__fail"), F.lit(False)).when(F.col("__fit"), F.lit(True))
+                 .otherwise(F.col("__scan")))
         verdicts = verdicts.join(decided, "note", "left").select(
             "note", "submit_event_id", F.coalesce(F.col("v"), new_v).alias("v"),
-            F.when(F.col("v").isNull() & F.col("__fail"), F.lit("negative_stock"))
+            F.when(F.col("v").isNull() & (new_v == F.lit(False)), F.lit("negative_stock"))
              .otherwise(F.col("reason")).alias("reason"))
         verdicts = stage(verdicts, "verdicts") if checkpoint else verdicts.cache()
     return verdicts.select("note", "submit_event_id", F.col("v").alias("accepted"), "reason")
 
 
+
+def _chain_scan(undecided: DataFrame, per_note: DataFrame, order: Sequence[str],
+                max_rows: int) -> DataFrame:
+    """Resolves chains of notes that wait on one item only, in one pass per item.
+
+    ``undecided`` holds every move of the undecided notes with its accepted-only balance
+    before it (``p0 + __hp``, ``d0 + __hd``). A note whose moves on all other items fit even
+    the low balances is accepted exactly when it fits on the remaining item, so walking that
+    item's undecided moves in order, adding the moves of each note found accepted, decides
+    them one after another; the walk stops at the first note that also waits on another
+    item. The walk is a non-linear recurrence (accept, then deduct), which no window
+    function expresses, so it runs in pandas per item, and only on items with at most
+    ``max_rows`` undecided moves (counted first); larger items are left to the next round.
+    Returns note, __scan for the notes it decided.
+    """
+    counts = undecided.groupBy("sku").agg(F.count(F.lit(1)).alias("__rows"))
+    small = counts.where(F.col("__rows") <= max_rows).select("sku")
+    rows = (undecided.join(small, "sku", "left_semi")
+            .join(per_note.select("note", "__fail", "__n_unfit", "__unfit_sku"), "note", "left")
+            .select("sku", "note", "is_submit", *order, "dp", "dd",
+                    (F.col("p0") + F.col("__hp")).cast("decimal(38,6)").alias("hp"),
+                    (F.col("d0") + F.col("__hd")).cast("decimal(38,6)").alias("hd"),
+                    F.coalesce(F.col("__fail"), F.lit(False)).alias("fail"),
+                    ((F.coalesce(F.col("__n_unfit"), F.lit(0)) == 0)
+                     | ((F.col("__n_unfit") == 1) & (F.col("__unfit_sku") == F.col("sku"))))
+                    .alias("alone")))
+    order_cols = list(order)
+
+    def walk(batches):
+        import pandas as pd
+
+        current, stopped = None, False
+        extra_p = extra_d = 0
+        seen: dict[str, bool] = {}
+        for pdf in batches:
+            out_notes, out_v = [], []
+            for r in pdf.itertuples(index=False):
+                if r.sku != current:
+                    current, stopped, extra_p, extra_d, seen = r.sku, False, 0, 0, {}
+                if stopped:
+                    continue
+                if r.is_submit:
+                    if r.fail:
+                        ok = False
+                    elif r.alone:
+                        ok = (r.hp + extra_p + r.dp >= 0) and (r.hd + extra_d + r.dd >= 0)
+                    else:
+                        stopped = True
+                        continue
+                    seen[r.note] = ok
+                    out_notes.append(r.note)
+                    out_v.append(ok)
+                else:
+                    accepted = seen.get(r.note)
+                    if accepted is None:
+                        stopped = True
+                        continue
+                    ok = accepted
+                if ok:
+                    extra_p += r.dp
+                    extra_d += r.dd
+            yield pd.DataFrame({"note": pd.Series(out_notes, dtype="str"),
+                                "__scan": pd.Series(out_v, dtype="bool")})
+
+    # Each item's moves are walked in order inside one partition: partitions are hashed by
+    # item and sorted by (item, order), and the walk resets at every new item.
+    per_item = (rows.repartition("sku").sortWithinPartitions("sku", *order_cols)
+                .mapInPandas(walk, schema="note string, __scan boolean"))
+    # A note resolved by one item's walk is never contradicted by another's; keep one row.
+    return per_item.groupBy("note").agg(F.bool_and("__scan").alias("__scan"))
+
+
 @dataclass
 class Posting:
     """Result of posting delivery events: new balances, note verdicts and the audit trail."""
