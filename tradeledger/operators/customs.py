@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.functions import blank, dec, non_empty, nz
 from tradeledger.operators.ordered import running_sums
-from tradeledger.sources.sinks import checkpointed
+from tradeledger.sources.sinks import stage
 
 # Number of quantity buckets per product on the merged axis: the running counts of a busy
 # product are spread over up to this many tasks.
@@ -78,7 +78,7 @@ def fifo_allocate(gaps: DataFrame, decls: DataFrame) -> DataFrame:
     d = running_sums(decls.select("name", "product", "date", "quantity"), ["product"],
                      ["date", "name"], F.col("date"),
                      {"d_end": F.col("quantity"), "d_rank": F.lit(1)})
-    g, d = checkpointed(g), checkpointed(d)
+    g, d = stage(g, "gap_axis"), stage(d, "declaration_axis")
     limit = (g.groupBy("product").agg(F.max("g_end").alias("__tg"))
              .join(d.groupBy("product").agg(F.max("d_end").alias("__td")), "product")
              .select("product", F.least("__tg", "__td").alias("__limit")))

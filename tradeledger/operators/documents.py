@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeledger.functions import dec, is_true, non_empty, nz
+from tradeledger.operators.identifiers import number_text
+from tradeledger.operators.ordered import running_numbers
 from tradeledger.schemas import DEC_WIDE, DEFAULT_STATUS, LINE_TABLES, SCHEMAS
 from tradeledger.settings import DEFAULT_SETTINGS, Settings
 
@@ -169,6 +171,42 @@ def non_empty_link(c: str) -> Column:
     return non_empty(c)
 
 
-__all__ = ["DEFAULTS", "LINE_TABLES", "apply_defaults", "default_fill_counts",
+def convert_quotes(quotes: DataFrame, existing_orders: DataFrame, series: str
+                   ) -> tuple[DataFrame, DataFrame]:
+    """Converts accepted quotations into new sales orders; returns (orders, rejected).
+
+    ``quotes`` hold one row per name. Only status exactly Accepted converts, and a quotation
+    some existing order already links to is skipped (converting twice would create two
+    orders); valid_until is not checked. New orders copy customer and currency, link the
+    quotation, copy each line's idx, item, quantity and unit price with recomputed amounts,
+    get the default status and names ``{series}-{n:04d}`` after the largest existing number
+    of the series, in quotation (modified, name) order. ``rejected`` are the quotations that
+    are not accepted.
+    """
+    linked = existing_orders.where(non_empty("quote")).select(F.col("quote").alias("__q")).distinct()
+    accepted = quotes.where(F.col("status") == "Accepted")
+    fresh = accepted.join(linked, accepted["name"] == linked["__q"], "left_anti")
+    rejected = quotes.where(F.coalesce(F.col("status") != "Accepted", F.lit(True)))
+    pattern = rf"^{series}-([0-9]+)$"
+    last = (existing_orders.select(F.regexp_extract("name", pattern, 1).alias("d"))
+            .where(F.col("d") != "")
+            .agg(F.max(F.col("d").cast("decimal(38,0)")).cast("long").alias("__last")))
+    numbered = running_numbers(fresh, [], ["modified", "name"], F.to_date("modified"), "__rank")
+    numbered = numbered.crossJoin(last)
+    n = F.coalesce(F.col("__last"), F.lit(0)) + F.col("__rank")
+    orders = numbered.select(
+        F.concat(F.lit(f"{series}-"), number_text(n)).alias("name"),
+        F.col("name").alias("quote"), "customer", "currency",
+        F.lit(DEFAULT_STATUS["sales_order"]).alias("status"),
+        F.transform("lines", lambda l: F.struct(
+            l["idx"].alias("idx"), l["item"].alias("item"), l["quantity"].alias("quantity"),
+            l["unit_price"].alias("unit_price"),
+            (nz(l["quantity"]) * nz(l["unit_price"])).cast("decimal(18,6)").alias("amount")))
+        .alias("lines"))
+    orders = orders.withColumns({"total_amount": lines_total(), "line_count": line_count()})
+    return orders, rejected
+
+
+__all__ = ["convert_quotes", "DEFAULTS", "LINE_TABLES", "apply_defaults", "default_fill_counts",
            "derive_invoice_types", "fill_markup", "flags_false", "has_lines", "line_count",
            "line_totals", "lines_total", "nest_lines", "unnest_lines", "with_line_amounts"]

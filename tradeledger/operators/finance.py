@@ -28,14 +28,20 @@ def with_thb(invoices: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Data
         "thb", thb_value("total_amount", "actual_exchange_rate", "currency", settings.fx))
 
 
-def unpaid_invoices(invoices: DataFrame) -> DataFrame:
-    """Open invoices of every party, oldest first (null dates last, then name): rank, name,
-    entity_type, entity, total_amount, status, invoice_date, currency.
+def unpaid_invoices(invoices: DataFrame, entity_type: str | None = None,
+                    entity: str | None = None) -> DataFrame:
+    """Open invoices, oldest first (null dates last, then name): rank, name, entity_type,
+    entity, total_amount, status, invoice_date, currency. Without ``entity`` every party's
+    invoices are listed; with it, only that party's (of ``entity_type`` when given).
 
     The global rank is numbered per day (null dates per leading name characters) with day
     offsets, so no single task sorts the whole table.
     """
     inv = derive_invoice_types(open_invoices(invoices))
+    if entity is not None:
+        inv = inv.where(F.col("entity") == entity)
+    if entity_type is not None:
+        inv = inv.where(F.col("entity_type") == entity_type)
     no_date = F.col("invoice_date").isNull()
     bucket = F.struct(no_date.alias("n"), F.col("invoice_date").alias("d"),
                       F.when(no_date, F.substring("name", 1, 2)).alias("p"))

@@ -177,11 +177,13 @@ def decide_deliveries(opening: DataFrame, moves: DataFrame, pending: DataFrame,
     and a *high* balance (earlier accepted moves only). The true balance lies between them.
     A note that fits all its low balances is accepted; one that overdraws a high balance is
     rejected. The earliest undecided submit always has low = high, so each round decides at
-    least one note and most rounds decide many. Each round is a handful of shuffles (by note
-    and by item and day) and its verdicts are checkpointed to cut the lineage.
+    least one note. Chains of notes that wait on a single busy item would still take one
+    round per note, so each round also walks every item's undecided moves in order
+    (:func:`_chain_scan`) and decides the notes that depend on that item alone. Each round
+    is a handful of shuffles; its verdicts are written as parquet and read back, which cuts
+    the lineage and keeps every round's plan the same size. A round limit fails loudly.
     Returns note, submit_event_id, accepted, reason.
     """
-
     verdicts = pending.select(
         "note", "submit_event_id",
         F.when(F.col("reason").isNotNull(), F.lit(False)).cast("boolean").alias("v"),

@@ -11,7 +11,7 @@ from tradeledger.functions import dec
 from tradeledger.operators import customs, quality
 from tradeledger.plans.common import Tables, output_dir
 from tradeledger.settings import AS_OF, DEFAULT_SETTINGS, Settings
-from tradeledger.sources import checkpointed, materialize, write_table
+from tradeledger.sources import materialize, stage, write_table
 
 
 def _prepared(t: Tables, as_of: dt.date, settings: Settings) -> DataFrame:
@@ -32,9 +32,9 @@ def customs_gap_intake(spark: SparkSession, tables_dir: str, out: str | None = N
 
 
 def _reconcile(gaps: DataFrame, decls: DataFrame, as_of: dt.date, deadline_days: int):
-    open_ = checkpointed(customs.open_gaps(gaps, as_of, deadline_days))
+    open_ = stage(customs.open_gaps(gaps, as_of, deadline_days), "open_gaps")
     positive = customs.positive_declarations(decls)
-    allocations = checkpointed(customs.fifo_allocate(open_, positive))
+    allocations = stage(customs.fifo_allocate(open_, positive), "allocations")
     updated = customs.fifo_reconcile(open_, allocations)
     return allocations, updated, positive
 

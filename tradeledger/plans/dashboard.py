@@ -11,7 +11,7 @@ from tradeledger.operators import customs, dashboard, finance
 from tradeledger.operators.catalog import known_items
 from tradeledger.plans.common import Tables, output_dir
 from tradeledger.settings import AS_OF, DEFAULT_SETTINGS, Settings
-from tradeledger.sources import materialize
+from tradeledger.sources import materialize, run_concurrently, write_table
 
 
 def inventory_summary(spark: SparkSession, tables_dir: str, role: str = "Admin") -> DataFrame:
@@ -53,10 +53,12 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out: str | None = No
     consistent snapshot of the tables (written once, then read by every card)."""
     t = Tables(spark, tables_dir)
     out = output_dir(spark, "dashboard_refresh", out)
-    snap = {name: materialize(df, f"{out}/snapshot/{name}") for name, df in {
-        "stock_item": t.rows("stock_item"), "customs_gap": t.docs("customs_gap"),
-        "customs_declaration": t.docs("customs_declaration"), "invoice": t.docs("invoice"),
-        "purchase_order": t.docs("purchase_order"), "shipment": t.docs("shipment")}.items()}
+    sources = {"stock_item": t.rows("stock_item"), "customs_gap": t.docs("customs_gap"),
+               "customs_declaration": t.docs("customs_declaration"), "invoice": t.docs("invoice"),
+               "purchase_order": t.docs("purchase_order"), "shipment": t.docs("shipment")}
+    run_concurrently(*[(lambda n=name: write_table(sources[n], f"{out}/snapshot/{n}"))
+                       for name in sources])
+    snap = {name: spark.read.parquet(f"{out}/snapshot/{name}") for name in sources}
     items = known_items(snap["stock_item"])
     gaps = snap["customs_gap"]
 

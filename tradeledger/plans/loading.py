@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.plans.common import output_dir
 from tradeledger.schemas import DOCUMENT_TABLES, KEYS
-from tradeledger.sources import materialize, read_table
+from tradeledger.sources import read_table, run_concurrently, write_table
 
 
 def document_load(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -16,16 +16,19 @@ def document_load(spark: SparkSession, tables_dir: str, out: str | None = None,
     job), writes it without exact copies (nested lines keep their order) and reports
     table_name, rows_read, distinct_rows and keys per table."""
     out = output_dir(spark, "document_load", out)
+    raws = {table: read_table(spark, tables_dir, table) for table in tables}
+    run_concurrently(*[
+        (lambda t=table: write_table(raws[t].distinct(), f"{out}/{t}", mode="overwrite"))
+        for table in tables])
     result = None
     for table in tables:
-        raw = read_table(spark, tables_dir, table)
-        clean = materialize(raw.distinct(), f"{out}/{table}")
+        clean = spark.read.parquet(f"{out}/{table}")
         key = F.struct(*KEYS[table])
         non_null = None
         for k in KEYS[table]:
             cond = F.col(k).isNotNull()
             non_null = cond if non_null is None else non_null & cond
-        stats = raw.agg(F.count(F.lit(1)).cast("long").alias("rows_read")).crossJoin(
+        stats = raws[table].agg(F.count(F.lit(1)).cast("long").alias("rows_read")).crossJoin(
             clean.agg(F.count(F.lit(1)).cast("long").alias("distinct_rows"),
                       F.count_distinct(F.when(non_null, key)).cast("long").alias("keys")))
         part = stats.select(F.lit(table).alias("table_name"), "rows_read", "distinct_rows", "keys")

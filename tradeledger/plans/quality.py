@@ -9,7 +9,7 @@ from tradeledger.operators import quality
 from tradeledger.plans.common import Tables, output_dir
 from tradeledger.plans.stock import delivery_note_violations
 from tradeledger.schemas import LINE_TABLES
-from tradeledger.sources import materialize, write_table
+from tradeledger.sources import materialize, run_concurrently, write_table
 
 SCHEMA_CHECKED = ("party", "quotation", "sales_order", "purchase_order", "delivery_note",
                   "invoice", "customs_gap")
@@ -90,10 +90,12 @@ def party_intake(spark: SparkSession, tables_dir: str, out: str | None = None) -
     return master.select("name", "party_type", "country", "email_ok", "duplicate")
 
 
-def data_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def data_quality_audit(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Every schema, line, link, uniqueness and business check over all document tables, as
-    one violation table: table_name, name, idx, field, rule, severity, value."""
+    one violation table: table_name, name, idx, field, rule, severity, value. The checks run
+    as concurrent jobs, each writing its part; the parts are read back as one table."""
     t = Tables(spark, tables_dir)
+    out = output_dir(spark, "data_quality_audit", out)
     parts = [_schema_violations(t), quality.check_links(_link_tables(t))]
     for table in LINE_TABLES:
         parts.append(quality.check_lines(t.raw(table), table))
@@ -123,19 +125,18 @@ def data_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     rule="unresolved_related_order", field="related_order",
                                     value=F.col("related_order")))
     parts.append(quality.violations(
-        t.docs("customs_declaration").where(F.coalesce(F.col("quantity") <= 0, F.lit(True))),
+        t.raw("customs_declaration").where(F.coalesce(F.col("quantity") <= 0, F.lit(True))),
         "customs_declaration", rule="quantity_not_positive", field="quantity",
         value=F.col("quantity")))
-    parts.append(quality.missing_links(t.docs("customs_declaration"), "customs_declaration",
+    parts.append(quality.missing_links(t.raw("customs_declaration"), "customs_declaration",
                                        "product", t.raw("stock_item").select(
                                            F.col("sku").alias("key"))))
-    parts.append(delivery_note_violations(t.docs("delivery_note"), t.raw("party"),
+    parts.append(delivery_note_violations(t.raw("delivery_note"), t.raw("party"),
                                           t.raw("sales_order"), t.raw("stock_item"))
                  .where(F.col("rule").isin("unknown_customer", "unknown_sales_order"))
                  .select("table_name", "name", "idx", F.lit(None).cast("string").alias("field"),
                          "rule", "severity", F.lit(None).cast("string").alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*quality.VIOLATION_COLUMNS))
-    return out.distinct()
-
+    run_concurrently(*[
+        (lambda i=i, p=p: write_table(p.select(*quality.VIOLATION_COLUMNS), f"{out}/parts/{i:02d}"))
+        for i, p in enumerate(parts)])
+    return spark.read.parquet(*[f"{out}/parts/{i:02d}" for i in range(len(parts))]).distinct()

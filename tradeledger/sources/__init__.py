@@ -1,9 +1,9 @@
 """Typed scans of the document tables and the sinks that jobs write to."""
 
 from tradeledger.sources.sinks import (
-    checkpointed, materialize, run_dir, stage, work_root, write_table,
+    checkpointed, materialize, run_concurrently, run_dir, stage, work_root, write_table,
 )
 from tradeledger.sources.tables import SchemaMismatch, once, read_stream, read_table, table_path
 
-__all__ = ["SchemaMismatch", "checkpointed", "materialize", "once", "read_stream", "read_table", "run_dir", "stage",
+__all__ = ["SchemaMismatch", "checkpointed", "materialize", "once", "read_stream", "read_table", "run_concurrently", "run_dir", "stage",
            "table_path", "work_root", "write_table"]

@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,3 +65,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_root(spark)}/tradeledger/stage/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def run_concurrently(*steps: Callable[[], object], workers: int = 8) -> list[object]:
+    """Runs independent write steps as concurrent Spark jobs (the scheduler shares the
+    cluster between them) and returns their results in order; the first error is raised."""
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=min(workers, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
