@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeledger.operators.catalog import known_items
-from tradeledger.sources import once, read_table, run_dir
+from tradeledger.sources import once, read_table, run_dir, stage
 
 
 class Tables:
@@ -33,7 +33,10 @@ class Tables:
 
     @cached_property
     def items(self) -> DataFrame:
-        return known_items(self.raw("stock_item"))
+        """Known items, computed once per job and written under the shared checkpoint folder:
+        most jobs read them several times, and the equality test over whole rows is the
+        expensive part."""
+        return stage(known_items(self.raw("stock_item")), "known_items")
 
 
 def output_dir(spark: SparkSession, job: str, out: str | None) -> str:
