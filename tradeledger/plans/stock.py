@@ -12,7 +12,7 @@ from tradeledger.operators import costs, documents, quality, stock
 from tradeledger.plans.common import Tables, output_dir
 from tradeledger.schemas import STATUS_DOMAINS
 from tradeledger.settings import AS_OF_TS
-from tradeledger.sources import materialize, write_table
+from tradeledger.sources import materialize, run_concurrently, write_table
 
 
 def _counted(t: Tables, order=stock.EVENT_ORDER) -> DataFrame:
@@ -48,10 +48,13 @@ def write_posting(t: Tables, posting: stock.Posting, out: str,
     verdicts = materialize(posting.verdicts, f"{out}/verdicts")
     rejected = verdicts.where(~F.col("accepted")).select("note", "reason")
     notes = t.docs("delivery_note")
-    write_table(notes.join(rejected, notes["name"] == rejected["note"], "inner").drop("note"),
-                f"{out}/quarantine")
-    trail = stock.stock_ledger(t.items, stock.stock_movements(posting.accepted_moves))
-    write_table(trail, f"{out}/stock_audit")
+    accepted = posting.accepted_moves.join(verdicts.where("accepted").select("note"), "note",
+                                           "left_semi")
+    trail = stock.stock_ledger(t.items, stock.stock_movements(accepted))
+    run_concurrently(
+        lambda: write_table(notes.join(rejected, notes["name"] == rejected["note"], "inner")
+                            .drop("note"), f"{out}/quarantine"),
+        lambda: write_table(trail, f"{out}/stock_audit"))
     snapshot = (t.items.join(posting.balances.withColumnsRenamed(
         {"stock_physical": "__p", "stock_declared": "__d"}), "sku", "inner")
         .withColumns({"stock_physical": F.col("__p").cast("decimal(18,6)"),
