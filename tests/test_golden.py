@@ -38,7 +38,7 @@ def test_line_totals(spark):
 
 def test_purchase_order_total(spark):
     po = table(spark, "purchase_order", [{
-        "name": "P1", "supplier": "S", "docstatus": 0, "modified": dt.datetime(2025, 1, 1),
+        "name": "PO1", "supplier": "S", "docstatus": 0, "modified": dt.datetime(2025, 1, 1),
         "lines": [{"idx": 1, "item": "I", "quantity": D(10), "unit_price": D(50)},
                   {"idx": 2, "item": "I", "quantity": D(5), "unit_price": D(100)}]}])
     assert documents.line_totals(po, "purchase_order").first()["total_amount"] == Decimal(1000)

@@ -235,12 +235,14 @@ def decide_deliveries(opening: DataFrame, moves: DataFrame, pending: DataFrame,
                      & (F.col("d0") + F.col("__ld") + F.col("dd") >= 0),
             "__failh": (F.col("p0") + F.col("__hp") + F.col("dp") < 0)
                        | (F.col("d0") + F.col("__hd") + F.col("dd") < 0)})
+        if walk_chains:
+            # The bounds and the chain walk both read the undecided moves with their sums.
+            und = stage(und, "undecided") if checkpoint else und.cache()
         per_note = und.where("is_submit").groupBy("note").agg(
             F.bool_and("__fit").alias("__fit"), F.bool_or("__failh").alias("__fail"),
             F.count_if(~F.col("__fit")).alias("__n_unfit"),
             F.max(F.when(~F.col("__fit"), F.col("sku"))).alias("__unfit_sku"))
         if walk_chains:
-            per_note = stage(per_note, "bounds") if checkpoint else per_note.cache()
             scanned = _chain_scan(und.drop("__fit", "__failh"), per_note, order, chain_scan_rows)
             decided = per_note.join(scanned, "note", "left")
         else:
