@@ -258,6 +258,13 @@ def decide_deliveries(opening: DataFrame, moves: DataFrame, pending: DataFrame,
 
 
 
+def _micro(c: str | Column) -> Column:
+    """A quantity as an exact whole number of millionths (the stored scale), so the walk
+    compares integers; ANSI casts fail loudly rather than overflow."""
+    c = F.col(c) if isinstance(c, str) else c
+    return (c.cast("decimal(38,6)") * 1_000_000).cast("long")
+
+
 def _chain_scan(undecided: DataFrame, per_note: DataFrame, order: Sequence[str],
                 max_rows: int) -> DataFrame:
     """Resolves chains of notes that wait on one item only, in one pass per item.
@@ -276,9 +283,9 @@ def _chain_scan(undecided: DataFrame, per_note: DataFrame, order: Sequence[str],
     small = counts.where(F.col("__rows") <= max_rows).select("sku")
     rows = (undecided.join(small, "sku", "left_semi")
             .join(per_note.select("note", "__fail", "__n_unfit", "__unfit_sku"), "note", "left")
-            .select("sku", "note", "is_submit", *order, "dp", "dd",
-                    (F.col("p0") + F.col("__hp")).cast("decimal(38,6)").alias("hp"),
-                    (F.col("d0") + F.col("__hd")).cast("decimal(38,6)").alias("hd"),
+            .select("sku", "note", "is_submit", *order, _micro("dp").alias("dp"),
+                    _micro("dd").alias("dd"), _micro(F.col("p0") + F.col("__hp")).alias("hp"),
+                    _micro(F.col("d0") + F.col("__hd")).alias("hd"),
                     F.coalesce(F.col("__fail"), F.lit(False)).alias("fail"),
                     ((F.coalesce(F.col("__n_unfit"), F.lit(0)) == 0)
                      | ((F.col("__n_unfit") == 1) & (F.col("__unfit_sku") == F.col("sku"))))
@@ -293,31 +300,33 @@ def _chain_scan(undecided: DataFrame, per_note: DataFrame, order: Sequence[str],
         seen: dict[str, bool] = {}
         for pdf in batches:
             out_notes, out_v = [], []
-            for r in pdf.itertuples(index=False):
-                if r.sku != current:
-                    current, stopped, extra_p, extra_d, seen = r.sku, False, 0, 0, {}
+            cols = [pdf[c].tolist() for c in ("sku", "note", "is_submit", "fail", "alone",
+                                              "hp", "hd", "dp", "dd")]
+            for sku, note, is_submit, fail, alone, hp, hd, dp, dd in zip(*cols):
+                if sku != current:
+                    current, stopped, extra_p, extra_d, seen = sku, False, 0, 0, {}
                 if stopped:
                     continue
-                if r.is_submit:
-                    if r.fail:
+                if is_submit:
+                    if fail:
                         ok = False
-                    elif r.alone:
-                        ok = (r.hp + extra_p + r.dp >= 0) and (r.hd + extra_d + r.dd >= 0)
+                    elif alone:
+                        ok = hp + extra_p + dp >= 0 and hd + extra_d + dd >= 0
                     else:
                         stopped = True
                         continue
-                    seen[r.note] = ok
-                    out_notes.append(r.note)
+                    seen[note] = ok
+                    out_notes.append(note)
                     out_v.append(ok)
                 else:
-                    accepted = seen.get(r.note)
+                    accepted = seen.get(note)
                     if accepted is None:
                         stopped = True
                         continue
                     ok = accepted
                 if ok:
-                    extra_p += r.dp
-                    extra_d += r.dd
+                    extra_p += dp
+                    extra_d += dd
             yield pd.DataFrame({"note": pd.Series(out_notes, dtype="str"),
                                 "__scan": pd.Series(out_v, dtype="bool")})
 
