@@ -56,8 +56,9 @@ def fly(chance: np.ndarray, size: np.ndarray, land: bool = False) -> np.ndarray:
     random = np.random.default_rng(len(chance))
     open_: list[int] = []
     flying = np.flatnonzero((chance > 0) & (chance < 1))
-    spread = np.linspace(0, len(flying) - 1, _LANDING).astype(int) if land and len(flying) else []
-    kept_back = flying[np.unique(spread)] if land else flying[:0]
+    kept_back = flying[:0]
+    if land and len(flying):
+        kept_back = np.unique(flying[np.linspace(0, len(flying) - 1, _LANDING).astype(int)])
     for i in np.setdiff1d(flying, kept_back).tolist():
         open_.append(i)
         if len(open_) < 3:
