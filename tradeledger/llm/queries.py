@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeledger.llm import jaccard, language, lines, mixing, packing
+from tradeledger.llm import covertree, jaccard, language, lines, mixing, neighbours, packing, privacy, urls
 from tradeledger.sources import stage
 
 
@@ -50,3 +50,40 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     found = docs.select("doc_id", "held_out", language.identify(docs, models).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score",
                         "found.accepted")
+
+
+def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's URL."""
+    return urls.judged(_table(spark, tables, "pages").select("page_id", "url")).drop("url")
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document holds personal data, with counts and a digest of what has a fixed form."""
+    found = privacy.personal_data(_table(spark, tables, "documents"))
+    names = F.array(*[F.lit(kind) for kind in privacy.KINDS])
+    formal = F.filter("spans", lambda s: s["kind"] < len(privacy.KINDS) - 1)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", names[s["kind"]], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def number(n: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == n)).cast("long")
+
+    counts = [number(n).alias(f"n_{kind}") for n, kind in enumerate(privacy.KINDS)]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed(formal), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95; the smallest id of each is kept."""
+    return covertree.near_vectors(_table(spark, tables, "embeddings")).select(
+        F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = _table(spark, tables, "embeddings")
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
