@@ -23,6 +23,7 @@ from tradeledger.sources import stage
 
 _SLACK = 1e-9
 _TILE = 1024
+_SMALL = 64
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -65,6 +66,12 @@ def cover_tree(vectors: np.ndarray, points: np.ndarray, reach: float, least: flo
     """The tree over ``vectors[points]``, down to groups of the reach ``least``."""
     own = vectors[points]
     leader = leaders(own, reach) if reach > least and len(points) > 32 else np.arange(len(points))
+    apart = np.sqrt(np.maximum(2 - 2 * np.einsum("ij,ij->i", own, own[leader]), 0))
+    widest = np.zeros(len(own))
+    np.maximum.at(widest, leader, apart)
+    # A few points that lie far apart are quicker to compare one by one than as a group.
+    loose = (np.bincount(leader, minlength=len(own)) < _SMALL) & (widest > least)
+    leader = np.where(loose[leader], np.arange(len(own)), leader)
     first, part = np.unique(leader, return_inverse=True)
     sizes = np.bincount(part)
     inner: list[Group | None] = [None] * len(first)

@@ -96,7 +96,7 @@ def walk(vectors: np.ndarray, graph: np.ndarray, query: np.ndarray, start: np.nd
     return best
 
 
-def neighbour_graph(shards: DataFrame, *, degree: int = 24, rounds: int = 4) -> DataFrame:
+def neighbour_graph(shards: DataFrame, *, degree: int = 20, rounds: int = 3) -> DataFrame:
     """NN-descent: (shard, node, near) with the nodes of the nearest vectors found, by distance.
 
     ``shards`` is a stored table (shard, node, vector) with nodes numbered from 0 in each shard. A
@@ -131,7 +131,7 @@ def neighbour_graph(shards: DataFrame, *, degree: int = 24, rounds: int = 4) ->
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, vector: str = "embedding", id: str = "vec_id", *,
-            k: int = 10, shard: int = 8192, query_block: int = 10_000, degree: int = 24, rounds: int = 4,
+            k: int = 10, shard: int = 8192, query_block: int = 10_000, degree: int = 20, rounds: int = 3,
             beam: int = 320) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` found for each row of ``queries`` (same columns), by
     Euclidean distance: query_id, rank (from 1), id, score.
