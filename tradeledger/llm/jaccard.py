@@ -151,7 +151,7 @@ def similar_sets(nodes: list, sets: list[np.ndarray], percent: int) -> Iterator[
 
 
 def similar_texts(docs: DataFrame, text: str = "text", id: str = "doc_id", *, words: int = 5,
-                  percent: int = 80, block: int = 10_000_000, sample: int = 5_000) -> DataFrame:
+                  percent: int = 80, block: int = 1_000_000, sample: int = 5_000) -> DataFrame:
     """Per row of ``docs``: id, n_shingles and component, the smallest id among the rows that
     links connect with it (itself included). Two rows link if at least ``percent`` (over 50) of
     the union of their shingles is in both.

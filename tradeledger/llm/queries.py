@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeledger.llm import covertree, jaccard, language, lines, mixing, neighbours, packing, privacy, urls
+from tradeledger.llm import covertree, html, jaccard, language, lines, mixing, neighbours, packing, privacy, urls
 from tradeledger.sources import stage
 
 
@@ -52,6 +52,11 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
                         "found.accepted")
 
 
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The visible text of every page."""
+    return html.rendered(_table(spark, tables, "pages")).select("page_id", "url", "text")
+
+
 def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
     """Host, path, rule and verdict of every page's URL."""
     return urls.judged(_table(spark, tables, "pages").select("page_id", "url")).drop("url")
