@@ -6,7 +6,8 @@ time, so the search narrows down first:
 1. Documents with equal sets of shingles are one from here on.
 2. Of each set only the beginning in one common order is looked at. Similar sets share a known
    number of shingles there, so a set without that many shared ones has no links.
-3. The others fall into groups that shared shingles connect. Each group is searched by itself.
+3. The others fall into groups that shared shingles connect, and into classes of similar size. Each
+   is searched by itself.
 4. Within a group a set is looked up among leaders only, by the number of inverted lists it
    occurs in. Distances (1 - similarity) obey the triangle inequality, so the followers of a
    leader need a look only if the leader is less than two thresholds away.
@@ -192,10 +193,13 @@ def similar_texts(docs: DataFrame, text: str = "text", id: str = "doc_id", *, wo
                    .where(F.col("count") > F.floor(smallest / 10)).select("node", "n"), "likely-similar")
     ties = (shared.join(counted(likely.select("node")), "node", "left_semi")
             .select(F.col("node").alias("a"), F.min("node").over(by_shingle).alias("b")))
-    parts = Window.partitionBy("component")
+    # Similar sets have similar sizes: each is searched with its own size class and the next.
+    size_class = F.floor(F.log("n") / math.log(100 / percent * 1.0001)).cast("int")
+    parts = Window.partitionBy("component", "size_class")
     groups = stage(
         connected(ties.distinct()).unionByName(ties.select(F.col("b").alias("node"), F.col("b").alias("component")))
         .distinct().join(likely.groupBy("node").agg(F.max("n").alias("n")), "node")
+        .withColumn("size_class", F.explode(F.array(size_class, size_class + 1)))
         .withColumn("parts", F.ceil(F.sum("n").over(parts) / block).cast("int")), "similar-groups")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -211,12 +215,12 @@ def similar_texts(docs: DataFrame, text: str = "text", id: str = "doc_id", *, wo
 
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     pairs = groups.select(
-        F.col("node").alias("id"), "component", own.alias("own"),
+        F.col("node").alias("id"), "component", "size_class", own.alias("own"),
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    members = texts.join(counted(groups.select(F.col("node").alias("id"))), "id", "left_semi") \
+    members = texts.join(counted(groups.select(F.col("node").alias("id")).distinct()), "id", "left_semi") \
         .mapInPandas(hashed, f"id {kind}, hashes array<long>")
     links = (members.join(counted(pairs), "id")
-             .groupBy("component", F.least("own", "other"), F.greatest("own", "other"))
+             .groupBy("component", "size_class", F.least("own", "other"), F.greatest("own", "other"))
              .applyInPandas(search, f"a {kind}, b {kind}"))
     linked = connected(links)
     copies = filled.groupBy("whole").agg(F.min("id").alias("node"), F.max("id").alias("last"))
