@@ -247,3 +247,36 @@ def test_role_view(spark):
     assert "cost_landed" in role_view(items, "stock_item", "Finance").columns
     with pytest.raises(NoGrant):
         role_view(items, "stock_item", "Procurement")
+
+
+def test_percentages_are_rounded_once(spark):
+    from decimal import Decimal
+
+    rows = [("a", Decimal("15.049999960"), Decimal("100")), ("b", Decimal("15.05"), Decimal("100")),
+            ("c", Decimal("-2.25"), Decimal("100")), ("d", Decimal("1"), Decimal("0"))]
+    from pyspark.sql import functions as F
+
+    from tradeledger.operators.dashboard import _pct_1dp
+
+    frame = spark.createDataFrame(rows, "k string, n decimal(30,9), d decimal(18,6)")
+    # Both sides times a thousand, so that no digit is lost to the six decimals of a value.
+    got = dict(frame.select("k", _pct_1dp(F.col("n") * 1000, F.col("d") * 1000)).collect())
+    assert got == {"a": Decimal("15.0"), "b": Decimal("15.1"), "c": Decimal("-2.3"), "d": Decimal("0.0")}
+
+
+def test_cash_flow_report_has_a_total_without_invoices(spark):
+    import datetime as dt
+
+    from tradeledger.operators.finance import cash_flow_report
+    from tradeledger.schemas import SCHEMAS
+
+    rows = cash_flow_report(spark.createDataFrame([], SCHEMAS["invoice"]), dt.date(2025, 12, 31)).collect()
+    assert [(r["due_date"], r["receivable"], r["net"], r["is_total"]) for r in rows] == [(None, 0, 0, True)]
+
+
+def test_gap_keys_that_join_alike_stay_apart(spark):
+    from tradeledger.operators.quality import duplicate_gap_keys
+
+    gaps = spark.createDataFrame([("a|b", "c", "p", 1), ("a", "b|c", "p", 2), ("x", "y", "z", 3), ("x", "y", "z", 4)],
+                                 "product string, shipment string, po string, n int")
+    assert [tuple(r) for r in duplicate_gap_keys(gaps).collect()] == [("customs_gap", "x|y|z", 2)]

@@ -21,9 +21,12 @@ MONEY_ROLES = ("Admin", "Finance")
 
 
 def _pct_1dp(num: Column, den: Column) -> Column:
-    """round(100 * num / den, 1) half up, 0 when den is 0."""
-    q = F.try_divide(num.cast("decimal(38,6)") * 100, den.cast("decimal(38,6)"))
-    return F.when(den == 0, F.lit(0)).otherwise(F.round(q, 1)).cast("decimal(10,1)")
+    """round(100 * num / den, 1) half up, 0 when den is 0. Counts whole tenths of a percent, since
+    a quotient of decimals is rounded before it could be rounded here."""
+    n, d = num.cast("decimal(30,6)"), F.nullif(den.cast("decimal(30,6)"), F.lit(0))
+    tenths = F.call_function("div", F.abs(n) * 2000 + F.abs(d), F.abs(d) * 2)
+    signed = tenths * F.when((n < 0) != (d < 0), -1).otherwise(1)
+    return F.coalesce((signed.cast("decimal(20,0)") / 10).cast("decimal(10,1)"), F.lit(0).cast("decimal(10,1)"))
 
 
 def _severity_of_pct(p: Column) -> Column:

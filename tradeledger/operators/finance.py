@@ -82,14 +82,16 @@ def ap_due(invoices: DataFrame, as_of: dt.date, terms_days: int = 30,
 def cash_flow_report(invoices: DataFrame, as_of: dt.date, terms_days: int = 30,
                      settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """THB receivable, payable and net per due date within 30 days of ``as_of``, plus a total
-    row (``is_total``), computed as one rollup."""
+    row (``is_total``), which is there even if nothing is due."""
     inv = with_thb(open_invoices(invoices).where(F.col("type").isin("AP", "AR")), settings)
     inv = inv.withColumn("due_date", F.date_add(F.col("invoice_date"), terms_days)) \
         .where(due_in_window(as_of, terms_days))
-    zero = F.lit(0)
-    rolled = inv.rollup("due_date").agg(
-        dec(F.coalesce(F.sum(F.when(F.col("type") == "AR", F.col("thb"))), zero)).alias("receivable"),
-        dec(F.coalesce(F.sum(F.when(F.col("type") == "AP", F.col("thb"))), zero)).alias("payable"),
-        (F.grouping("due_date") == 1).alias("is_total"))
-    return rolled.select("due_date", "receivable", "payable",
-                         dec(F.col("receivable") - F.col("payable")).alias("net"), "is_total")
+
+    def sums(kind: str) -> F.Column:
+        return dec(F.coalesce(F.sum(F.when(F.col("type") == kind, F.col("thb"))), F.lit(0)))
+
+    amounts = [sums("AR").alias("receivable"), sums("AP").alias("payable")]
+    days = inv.groupBy("due_date").agg(*amounts).withColumn("is_total", F.lit(False))
+    total = inv.agg(*amounts).select(F.lit(None).cast("date").alias("due_date"), "*", F.lit(True).alias("is_total"))
+    return days.unionByName(total).select(
+        "due_date", "receivable", "payable", dec(F.col("receivable") - F.col("payable")).alias("net"), "is_total")

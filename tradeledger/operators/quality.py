@@ -228,9 +228,9 @@ def duplicate_parties(party: DataFrame) -> DataFrame:
 def duplicate_gap_keys(gaps: DataFrame) -> DataFrame:
     """(product, shipment, po) keys shared by two or more different gap rows."""
     rows = gaps.distinct()
-    return _duplicated(rows.groupBy(F.lit("customs_gap").alias("table_name"),
-                                    F.concat_ws("|", "product", "shipment", "po").alias("key"))
-                       .count())
+    counts = rows.groupBy("product", "shipment", "po").count()
+    return _duplicated(counts.select(F.lit("customs_gap").alias("table_name"), "count",
+                                     F.concat_ws("|", "product", "shipment", "po").alias("key")))
 
 
 def _duplicated(counts: DataFrame) -> DataFrame:

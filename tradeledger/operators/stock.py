@@ -124,7 +124,7 @@ def stock_ledger(items: DataFrame, movements: DataFrame) -> DataFrame:
 
 
 class PostingDidNotConverge(RuntimeError):
-    """The posting rounds hit their limit; no partial answer is returned."""
+    """A posting round decided nothing; no partial answer is returned."""
 
 
 def note_moves(counted: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
@@ -161,10 +161,8 @@ def static_reasons(counted: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def decide_deliveries(opening: DataFrame, moves: DataFrame, pending: DataFrame, *,
-                      fixed: DataFrame | None = None, order: Sequence[str] = EVENT_ORDER,
-                      max_rounds: int = 500, checkpoint: bool = True,
-                      plain_window_rows: int = 2_000_000,
-                      chain_scan_rows: int = 100_000) -> DataFrame:
+                      fixed: DataFrame | None = None, order: Sequence[str] = EVENT_ORDER
+                      ) -> DataFrame:
     """Accept or reject every pending note exactly as one-at-a-time posting in ``order`` would.
 
     ``opening`` (sku, p0, d0) holds the balances of known items before the first move;
@@ -172,90 +170,82 @@ def decide_deliveries(opening: DataFrame, moves: DataFrame, pending: DataFrame,
     the notes to decide, with their static reason; ``fixed`` (note, accepted) notes decided
     earlier whose cancels may appear in ``moves``.
 
-    Rounds of bounding: every undecided note has, per item, a *low* balance before its submit
-    (earlier accepted moves plus every earlier undecided submit, ignoring undecided cancels)
-    and a *high* balance (earlier accepted moves only). The true balance lies between them.
-    A note that fits all its low balances is accepted; one that overdraws a high balance is
-    rejected. The earliest undecided submit always has low = high, so each round decides at
-    least one note. Chains of notes that wait on a single busy item would still take one
-    round per note, so each round also walks every item's undecided moves in order
-    (:func:`_chain_scan`) and decides the notes that depend on that item alone. Each round
-    is a handful of shuffles; its verdicts are written as parquet and read back, which cuts
-    the lineage and keeps every round's plan the same size. A round limit fails loudly.
-    Returns note, submit_event_id, accepted, reason.
+    Every round decides some notes for good (:func:`_decide_some`), among them always the
+    earliest. What they settle moves into the opening balances, and items that no undecided note
+    needs leave, so later rounds read less. Returns note, submit_event_id, accepted, reason.
     """
-    verdicts = pending.select(
-        "note", "submit_event_id",
-        F.when(F.col("reason").isNotNull(), F.lit(False)).cast("boolean").alias("v"),
-        "reason")
-    ok_notes = pending.where(F.col("reason").isNull()).select("note")
-    mv = moves.join(opening, "sku", "inner")
-    mv = mv.join(ok_notes.unionByName(fixed.select("note")) if fixed is not None else ok_notes,
-                 "note", "left_semi")
-    if checkpoint:
-        mv = stage(mv, "moves")
-    # A whole item's moves may go to one task only when all moves together are small.
-    bucket = F.to_date(F.col(order[0])) if mv.count() > plain_window_rows else None
-    # Pending notes without a move on a known item have nothing to check.
-    with_moves = mv.where("is_submit").select("note").distinct().withColumn("__m", F.lit(True))
-    verdicts = verdicts.join(with_moves, "note", "left").select(
-        "note", "submit_event_id",
-        F.when(F.col("v").isNull() & F.col("__m").isNull(), F.lit(True)).otherwise(F.col("v"))
-         .alias("v"), "reason")
-    if checkpoint:
-        verdicts = stage(verdicts, "verdicts")
+    state = pending.where(F.col("reason").isNull()).select(
+        "note", F.lit(None).cast("boolean").alias("v"))
     if fixed is not None:
-        fixed_v = fixed.select("note", F.col("accepted").alias("v"))
-    rounds = 0
-    while True:
-        undecided = verdicts.where(F.col("v").isNull()).count()
-        if undecided == 0:
-            break
-        walk_chains = chain_scan_rows > 0
-        rounds += 1
-        log.info("delivery posting round %d", rounds)
-        if rounds > max_rounds:
-            raise PostingDidNotConverge(f"delivery posting undecided after {max_rounds} rounds")
-        state = verdicts.select("note", "v")
-        if fixed is not None:
-            state = state.unionByName(fixed_v)
-        m = mv.join(state, "note", "inner")
-        accepted = F.col("v") == F.lit(True)
-        undecided_submit = F.col("v").isNull() & F.col("is_submit")
-        zero = F.lit(0).cast(DEC_WIDE)
-        sums = running_sums(
-            m, ["sku"], list(order), bucket,
-            {"__lp": F.when(accepted | undecided_submit, F.col("dp")).otherwise(zero),
-             "__ld": F.when(accepted | undecided_submit, F.col("dd")).otherwise(zero),
-             "__hp": F.when(accepted, F.col("dp")).otherwise(zero),
-             "__hd": F.when(accepted, F.col("dd")).otherwise(zero)},
-            inclusive=False)
-        und = sums.where(F.col("v").isNull()).withColumns({
-            "__fit": (F.col("p0") + F.col("__lp") + F.col("dp") >= 0)
-                     & (F.col("d0") + F.col("__ld") + F.col("dd") >= 0),
-            "__failh": (F.col("p0") + F.col("__hp") + F.col("dp") < 0)
-                       | (F.col("d0") + F.col("__hd") + F.col("dd") < 0)})
-        if walk_chains:
-            # The bounds and the chain walk both read the undecided moves with their sums.
-            und = stage(und, "undecided") if checkpoint else und.cache()
-        per_note = und.where("is_submit").groupBy("note").agg(
-            F.bool_and("__fit").alias("__fit"), F.bool_or("__failh").alias("__fail"),
-            F.count_if(~F.col("__fit")).alias("__n_unfit"),
-            F.max(F.when(~F.col("__fit"), F.col("sku"))).alias("__unfit_sku"))
-        if walk_chains:
-            scanned = _chain_scan(und.drop("__fit", "__failh"), per_note, order, chain_scan_rows)
-            decided = per_note.join(scanned, "note", "left")
-        else:
-            decided = per_note.withColumn("__scan", F.lit(None).cast("boolean"))
-        new_v = (F.when(F.col("__fail"), F.lit(False)).when(F.col("__fit"), F.lit(True))
-                 .otherwise(F.col("__scan")))
-        verdicts = verdicts.join(decided, "note", "left").select(
-            "note", "submit_event_id", F.coalesce(F.col("v"), new_v).alias("v"),
-            F.when(F.col("v").isNull() & (new_v == F.lit(False)), F.lit("negative_stock"))
-             .otherwise(F.col("reason")).alias("reason"))
-        verdicts = stage(verdicts, "verdicts") if checkpoint else verdicts.cache()
-    return verdicts.select("note", "submit_event_id", F.col("v").alias("accepted"), "reason")
-
+        state = state.unionByName(fixed.where("accepted").select("note", F.col("accepted").alias("v")))
+    left = stage(moves.join(opening, "sku").join(state, "note"), "moves")
+    undecided = left.where("v is null and is_submit").select("note").distinct().count()
+    verdicts = pending.select("note", F.lit(True).alias("accepted")).limit(0)
+    while undecided:
+        new = stage(_decide_some(left, order), "new-verdicts")
+        decided = new.count()
+        log.info("delivery posting decided %d of %d notes", decided, undecided)
+        if not decided:
+            raise PostingDidNotConverge(f"{undecided} notes stay undecided")
+        undecided -= decided
+        verdicts = stage(verdicts.unionByName(new), "verdicts")
+        if undecided:
+            left = stage(_carry_forward(left, new, order), "moves")
+    # A note without a move on a known item has nothing that could fail.
+    accepted = F.col("reason").isNull() & F.coalesce(F.col("accepted"), F.lit(True))
+    return pending.join(verdicts, "note", "left").select(
+        "note", "submit_event_id", accepted.alias("accepted"),
+        F.coalesce("reason", F.when(~accepted, F.lit("negative_stock"))).alias("reason"))
+
+
+def _decide_some(moves: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The notes (note, accepted) that can be decided from what is known.
+
+    ``moves`` are those of accepted (v is true) and undecided notes (v is null). Per item, a note
+    has a *low* balance before its submit (earlier accepted moves plus every earlier undecided
+    submit, ignoring undecided cancels) and a *high* balance (earlier accepted moves only). The
+    true balance lies between them. A note that fits all its low balances is accepted; one that
+    overdraws a high balance is rejected. Notes that wait on one item only are decided by walking
+    through that item's moves (:func:`_chain_scan`).
+    """
+    accepted = F.coalesce(F.col("v"), F.lit(False))
+    expected = accepted | F.col("is_submit")
+    zero = F.lit(0).cast(DEC_WIDE)
+    sums = running_sums(
+        moves, ["sku"], list(order), F.to_date(F.col(order[0])),
+        {"__lp": F.when(expected, F.col("dp")).otherwise(zero),
+         "__ld": F.when(expected, F.col("dd")).otherwise(zero),
+         "__hp": F.when(accepted, F.col("dp")).otherwise(zero),
+         "__hd": F.when(accepted, F.col("dd")).otherwise(zero)},
+        inclusive=False)
+    fits = ((F.col("p0") + F.col("__lp") + F.col("dp") >= 0)
+            & (F.col("d0") + F.col("__ld") + F.col("dd") >= 0))
+    fails = ((F.col("p0") + F.col("__hp") + F.col("dp") < 0)
+             | (F.col("d0") + F.col("__hd") + F.col("dd") < 0))
+    waiting = stage(sums.where(F.col("v").isNull()).withColumns({
+        "__unfit": F.col("is_submit") & ~fits, "__fails": F.col("is_submit") & fails}), "undecided")
+    per_note = waiting.groupBy("note").agg(
+        F.bool_or("__fails").alias("__fail"), F.count_if("__unfit").alias("__n_unfit"),
+        F.max(F.when(F.col("__unfit"), F.col("sku"))).alias("__unfit_sku"),
+        F.bool_or(~F.col("is_submit")).alias("__cancelled"))
+    walked = _chain_scan(waiting, per_note, order)
+    verdict = (F.when(F.col("__fail"), F.lit(False)).when(F.col("__n_unfit") == 0, F.lit(True))
+               .otherwise(F.col("__scan")))
+    return (per_note.join(walked, "note", "left").select("note", verdict.alias("accepted"))
+            .where(F.col("accepted").isNotNull()))
+
+
+def _carry_forward(moves: DataFrame, verdicts: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The moves that later rounds need, with opening balances that hold all accepted moves before
+    the item's first undecided one."""
+    known = moves.join(verdicts, "note", "left").withColumn("v", F.coalesce("v", "accepted")) \
+        .drop("accepted").where(F.coalesce(F.col("v"), F.lit(True)))
+    known = stage(known, "known-moves")
+    first = known.where(F.col("v").isNull()).groupBy("sku").agg(F.min(_key(order)).alias("__first"))
+    needed = known.join(first, "sku").withColumn("__past", _key(order) < F.col("__first")).drop("__first")
+    past = needed.where("__past").groupBy("sku").agg(F.sum("dp").alias("__dp"), F.sum("dd").alias("__dd"))
+    return needed.where("not __past").drop("__past").join(past, "sku", "left").withColumns({
+        "p0": dec(F.col("p0") + nz("__dp")), "d0": dec(F.col("d0") + nz("__dd"))}).drop("__dp", "__dd")
 
 
 def _micro(c: str | Column) -> Column:
@@ -265,8 +255,7 @@ def _micro(c: str | Column) -> Column:
     return (c.cast("decimal(38,6)") * 1_000_000).cast("long")
 
 
-def _chain_scan(undecided: DataFrame, per_note: DataFrame, order: Sequence[str],
-                max_rows: int) -> DataFrame:
+def _chain_scan(undecided: DataFrame, per_note: DataFrame, order: Sequence[str]) -> DataFrame:
     """Resolves chains of notes that wait on one item only, in one pass per item.
 
     ``undecided`` holds every move of the undecided notes with its accepted-only balance
@@ -275,19 +264,15 @@ def _chain_scan(undecided: DataFrame, per_note: DataFrame, order: Sequence[str],
     item's undecided moves in order, adding the moves of each note found accepted, decides
     them one after another; the walk stops at the first note that also waits on another
     item. The walk is a non-linear recurrence (accept, then deduct), which no window
-    function expresses, so it runs in pandas per item, and only on items with at most
-    ``max_rows`` undecided moves (counted first); larger items are left to the next round.
-    Returns note, __scan for the notes it decided.
+    function expresses, so it runs in pandas. It reads an item's moves batch by batch and
+    remembers only notes that are cancelled later. Returns note, __scan for the notes it decided.
     """
-    counts = undecided.groupBy("sku").agg(F.count(F.lit(1)).alias("__rows"))
-    small = counts.where(F.col("__rows") <= max_rows).select("sku")
-    rows = (undecided.join(small, "sku", "left_semi")
-            .join(per_note.select("note", "__fail", "__n_unfit", "__unfit_sku"), "note", "left")
+    rows = (undecided.join(per_note, "note")
             .select("sku", "note", "is_submit", *order, _micro("dp").alias("dp"),
                     _micro("dd").alias("dd"), _micro(F.col("p0") + F.col("__hp")).alias("hp"),
                     _micro(F.col("d0") + F.col("__hd")).alias("hd"),
-                    F.coalesce(F.col("__fail"), F.lit(False)).alias("fail"),
-                    ((F.coalesce(F.col("__n_unfit"), F.lit(0)) == 0)
+                    F.col("__fail").alias("fail"), F.col("__cancelled").alias("cancelled"),
+                    ((F.col("__n_unfit") == 0)
                      | ((F.col("__n_unfit") == 1) & (F.col("__unfit_sku") == F.col("sku"))))
                     .alias("alone")))
     order_cols = list(order)
@@ -300,9 +285,9 @@ def _chain_scan(undecided: DataFrame, per_note: DataFrame, order: Sequence[str],
         seen: dict[str, bool] = {}
         for pdf in batches:
             out_notes, out_v = [], []
-            cols = [pdf[c].tolist() for c in ("sku", "note", "is_submit", "fail", "alone",
-                                              "hp", "hd", "dp", "dd")]
-            for sku, note, is_submit, fail, alone, hp, hd, dp, dd in zip(*cols):
+            cols = [pdf[c].tolist() for c in ("sku", "note", "is_submit", "fail", "cancelled",
+                                              "alone", "hp", "hd", "dp", "dd")]
+            for sku, note, is_submit, fail, cancelled, alone, hp, hd, dp, dd in zip(*cols):
                 if sku != current:
                     current, stopped, extra_p, extra_d, seen = sku, False, 0, 0, {}
                 if stopped:
@@ -315,11 +300,12 @@ def _chain_scan(undecided: DataFrame, per_note: DataFrame, order: Sequence[str],
                     else:
                         stopped = True
                         continue
-                    seen[note] = ok
+                    if cancelled:
+                        seen[note] = ok
                     out_notes.append(note)
                     out_v.append(ok)
                 else:
-                    accepted = seen.get(note)
+                    accepted = seen.pop(note, None)
                     if accepted is None:
                         stopped = True
                         continue
@@ -347,15 +333,14 @@ class Posting:
 
 
 def post_deliveries(items: DataFrame, counted: DataFrame, *,
-                    order: Sequence[str] = EVENT_ORDER, max_rounds: int = 500,
-                    checkpoint: bool = True) -> Posting:
+                    order: Sequence[str] = EVENT_ORDER) -> Posting:
     """Posts counted events in ``order`` against known ``items`` with whole-note rejection."""
+    counted = stage(counted, "counted-events")
     opening = items.select("sku", nz("stock_physical").alias("p0"),
                            nz("stock_declared").alias("d0"))
     moves = note_moves(counted, order)
     pending = static_reasons(counted, items)
-    verdicts = decide_deliveries(opening, moves, pending, order=order, max_rounds=max_rounds,
-                                 checkpoint=checkpoint)
+    verdicts = decide_deliveries(opening, moves, pending, order=order)
     cancels = counted.where(F.col("action") == "cancel").select("note").distinct() \
         .withColumn("__c", F.lit(True))
     verdicts = verdicts.join(cancels, "note", "left").select(

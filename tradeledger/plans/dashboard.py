@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tradeledger.operators import customs, dashboard, finance
 from tradeledger.operators.catalog import known_items
 from tradeledger.plans.common import Tables, output_dir
+from tradeledger.plans.finance import duty_estimate
 from tradeledger.settings import AS_OF, DEFAULT_SETTINGS, Settings
 from tradeledger.sources import materialize, run_concurrently, write_table
 
@@ -82,6 +84,9 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out: str | None = No
     inv = dashboard.inventory_summary(snap["stock_item"])
     summary = customs.customs_gap_summary(gaps, as_of)
     ap = finance.ap_invoice_summary(snap["invoice"], settings)
+    # The card has no headline, but its figures are computed and stored with the others.
+    flow = materialize(finance.ap_due(snap["invoice"], as_of).crossJoin(
+        duty_estimate(gaps, items, as_of, Decimal("0.10"))), f"{out}/cash_flow")
     cards = [
         rows_card("gap_expiry", customs.expiring_gaps(gaps, as_of), True),
         rows_card("cost_deviation", dashboard.deviations(items), True),
@@ -94,7 +99,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out: str | None = No
                                                snap["customs_declaration"]), "count"),
         sum_card("shipments", dashboard.shipment_modes(snap["shipment"]), "total"),
         sum_card("po_funnel", dashboard.po_funnel(snap["purchase_order"]), "count"),
-        card("cash_flow", spark.range(1), None, None),
+        card("cash_flow", flow, None, None),
         rows_card("price_watch", dashboard.price_watchlist(items), False),
     ]
     result = cards[0]
