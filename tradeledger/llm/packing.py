@@ -24,6 +24,7 @@ from tradeledger.llm.joins import counted
 from tradeledger.sources import stage
 
 _CACHED_CHARS = 12_000_000
+_IDS_PER_GROUP = 2_000_000
 
 
 class _Words(dict):
@@ -224,8 +225,11 @@ def packed(pieces: DataFrame, *, length: int = 4096) -> DataFrame:
     counts[sizes["length"].to_numpy()] = sizes["count"].to_numpy()
     runs = packing_plan(counts)
     keys = runs[:, 0] << 48 | runs[:, 1]
-    parts = int(counts.sum() // 1_000_000) + 1
-    split = pieces.withColumn("_part", F.pmod(F.xxhash64("id", "piece"), F.lit(parts)))
+    # Full pieces hold most of all ids, so a length is numbered in parts of about equal weight.
+    parts = pieces.sparkSession.createDataFrame(pd.DataFrame(
+        {"length": np.arange(length + 1), "_parts": counts * np.arange(length + 1) // _IDS_PER_GROUP + 1}))
+    split = pieces.join(F.broadcast(parts), "length").withColumn(
+        "_part", F.pmod(F.xxhash64("id", "piece"), F.col("_parts"))).drop("_parts")
     per_part = split.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = stage(per_part.select("length", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")),
