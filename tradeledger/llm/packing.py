@@ -47,9 +47,10 @@ class _Words(dict):
             self.__init__(self.tokenizer)
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
         places = [np.fromiter(map(self.__getitem__, w), dtype=np.int64, count=len(w)) for w in words]
-        for found in self.tokenizer.encode_batch_fast(self.new, add_special_tokens=False):
-            self.ids.extend(found.ids)
-            self.ends.append(len(self.ids))
+        for at in range(0, len(self.new), 5000):  # what the tokenizer returns takes far more room than the ids
+            for found in self.tokenizer.encode_batch_fast(self.new[at:at + 5000], add_special_tokens=False):
+                self.ids.extend(found.ids)
+                self.ends.append(len(self.ids))
         self.new = []
         ids = np.frombuffer(self.ids, dtype=np.uint32) if self.ids else np.empty(0, np.uint32)
         ends = np.frombuffer(self.ends, dtype=np.int64)
