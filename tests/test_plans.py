@@ -28,6 +28,17 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert "ReadSchema: struct<name:string,sales_order:string,is_provisional:boolean>" in plan
 
 
+@pytest.mark.parametrize("job, pushed", [
+    (finance.unpaid_invoices, "In(status"), (finance.ap_invoice_summary, "In(status"),
+    (finance.cash_flow_report, "In(status"), (dashboard.shipment_modes, "In(status"),
+    (customs.gap_aging_report, "EqualTo(status,Resolved)"), (customs.expiring_gaps, "LessThan(deadline"),
+    (quality.duplicate_supplementary, "EqualTo(is_supplementary,true)")])
+def test_filters_reach_the_scan(spark, job, pushed):
+    plan = job(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert scans and all(pushed in line for line in scans), scans
+
+
 def test_schema_mismatch_fails(spark, scratch):
     bad = table(spark, "stock_item", [item("A")]).withColumn("stock_physical", F.col("sku"))
     bad.write.parquet(f"{scratch}/stock_item.parquet")

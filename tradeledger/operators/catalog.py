@@ -24,7 +24,3 @@ def known_items(items: DataFrame) -> DataFrame:
                .groupBy("sku")
                .agg(F.min(F.struct(*cols)).alias("lo"), F.max(F.struct(*cols)).alias("hi")))
     return per_sku.where(F.col("lo") == F.col("hi")).select("lo.*")
-
-
-def known_skus(items: DataFrame) -> DataFrame:
-    return known_items(items).select("sku")

@@ -29,7 +29,7 @@ def open_qty() -> Column:
 
 
 def unresolved() -> Column:
-    return F.coalesce(F.col("status") != "Resolved", F.lit(True))
+    return F.col("status").isNull() | (F.col("status") != "Resolved")
 
 
 def prepare_gaps(gaps: DataFrame, items: DataFrame, as_of: dt.date,

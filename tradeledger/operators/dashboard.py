@@ -160,7 +160,7 @@ def todo_counts(invoices: DataFrame, pos: DataFrame, shipments: DataFrame, gaps:
             F.lit("fifo_ready").alias("task"), F.col("ready").alias("count"),
             F.lit("medium").alias("severity")))
     if role in ("Admin", "Warehouse", "Procurement"):
-        tasks.append(count_of(shipments, F.col("status").isin("In Transit", "Arrived at Port"),
+        tasks.append(count_of(shipments, on_the_way(),
                               "shipments_to_receive", "medium"))
     out = tasks[0]
     for t in tasks[1:]:
@@ -168,10 +168,14 @@ def todo_counts(invoices: DataFrame, pos: DataFrame, shipments: DataFrame, gaps:
     return out.where(F.col("count") > 0)
 
 
+def on_the_way() -> Column:
+    return F.col("status").isin("In Transit", "Arrived at Port")
+
+
 def shipment_modes(shipments: DataFrame) -> DataFrame:
     """Shipments on their way per mode (null mode is its own row): mode, total,
     delay_count, flagged."""
-    moving = shipments.where(F.col("status").isin("In Transit", "Arrived at Port"))
+    moving = shipments.where(on_the_way())
     agg = moving.groupBy("mode").agg(F.count(F.lit(1)).cast("long").alias("total"),
                                      F.count_if(is_true("is_delayed")).cast("long")
                                      .alias("delay_count"))

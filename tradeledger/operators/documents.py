@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.functions import dec, is_true, non_empty, nz
+from tradeledger.functions import dec, non_empty, nz
 from tradeledger.operators.identifiers import number_text
 from tradeledger.operators.ordered import running_numbers
 from tradeledger.schemas import DEC_WIDE, DEFAULT_STATUS, LINE_TABLES, SCHEMAS
@@ -36,10 +36,11 @@ def line_count(lines: str | Column = "lines") -> Column:
 
 
 def with_line_amounts(docs: DataFrame) -> DataFrame:
-    """Overwrites each line's stored amount with quantity times unit price, nulls as 0."""
+    """Overwrites each line's stored amount with quantity times unit price, nulls as 0. An amount
+    too large to store becomes null."""
     return docs.withColumn("lines", F.transform(
         "lines", lambda l: l.withField(
-            "amount", (nz(l["quantity"]) * nz(l["unit_price"])).cast("decimal(18,6)"))))
+            "amount", (nz(l["quantity"]) * nz(l["unit_price"])).try_cast("decimal(18,6)"))))
 
 
 def line_totals(docs: DataFrame, doctype: str) -> DataFrame:
@@ -159,18 +160,10 @@ def default_fill_counts(df: DataFrame, table: str) -> DataFrame:
     return wide.select(F.inline(F.array(*stacked)))
 
 
-def flags_false(df: DataFrame, *flags: str) -> DataFrame:
-    return df.withColumns({f: is_true(f) for f in flags})
-
-
 def has_lines(lines: str = "lines") -> Column:
     return F.coalesce(F.size(lines) > 0, F.lit(False))
 
 
-def non_empty_link(c: str) -> Column:
-    return non_empty(c)
-
-
 def convert_quotes(quotes: DataFrame, existing_orders: DataFrame, series: str
                    ) -> tuple[DataFrame, DataFrame]:
     """Converts accepted quotations into new sales orders; returns (orders, rejected).
@@ -201,12 +194,12 @@ def convert_quotes(quotes: DataFrame, existing_orders: DataFrame, series: str
         F.transform("lines", lambda l: F.struct(
             l["idx"].alias("idx"), l["item"].alias("item"), l["quantity"].alias("quantity"),
             l["unit_price"].alias("unit_price"),
-            (nz(l["quantity"]) * nz(l["unit_price"])).cast("decimal(18,6)").alias("amount")))
+            (nz(l["quantity"]) * nz(l["unit_price"])).try_cast("decimal(18,6)").alias("amount")))
         .alias("lines"))
     orders = orders.withColumns({"total_amount": lines_total(), "line_count": line_count()})
     return orders, rejected
 
 
 __all__ = ["convert_quotes", "DEFAULTS", "LINE_TABLES", "apply_defaults", "default_fill_counts",
-           "derive_invoice_types", "fill_markup", "flags_false", "has_lines", "line_count",
+           "derive_invoice_types", "fill_markup", "has_lines", "line_count",
            "line_totals", "lines_total", "nest_lines", "unnest_lines", "with_line_amounts"]

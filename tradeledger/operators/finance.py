@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeledger.functions import dec, is_true, thb_value
@@ -19,8 +19,12 @@ from tradeledger.schemas import OPEN_INVOICE_STATUSES
 from tradeledger.settings import DEFAULT_SETTINGS, Settings
 
 
+def is_open() -> Column:
+    return F.col("status").isin(*OPEN_INVOICE_STATUSES)
+
+
 def open_invoices(invoices: DataFrame) -> DataFrame:
-    return invoices.where(F.col("status").isin(*OPEN_INVOICE_STATUSES))
+    return invoices.where(is_open())
 
 
 def with_thb(invoices: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

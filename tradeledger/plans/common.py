@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tradeledger.operators.catalog import known_items
 from tradeledger.sources import once, read_table, run_dir, stage
@@ -23,9 +23,11 @@ class Tables:
             self._raw[table] = read_table(self.spark, self.base, table)
         return self._raw[table]
 
-    def docs(self, table: str) -> DataFrame:
-        """Documents keyed by name, one row per name."""
-        return once(self.raw(table), "name")
+    def docs(self, table: str, where: Column | None = None) -> DataFrame:
+        """Documents keyed by name, one row per name. Copies are equal rows, so ``where`` is applied
+        before they are removed and reaches the scan."""
+        rows = self.raw(table)
+        return once(rows if where is None else rows.where(where), "name")
 
     def rows(self, table: str) -> DataFrame:
         """Distinct whole rows, for tables whose copies are equal rows."""

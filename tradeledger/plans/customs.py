@@ -11,7 +11,7 @@ from tradeledger.functions import dec
 from tradeledger.operators import customs, quality
 from tradeledger.plans.common import Tables, output_dir
 from tradeledger.settings import AS_OF, DEFAULT_SETTINGS, Settings
-from tradeledger.sources import materialize, stage, write_table
+from tradeledger.sources import materialize, stage, write_documents, write_table
 
 
 def _prepared(t: Tables, as_of: dt.date, settings: Settings) -> DataFrame:
@@ -25,7 +25,8 @@ def customs_gap_intake(spark: SparkSession, tables_dir: str, out: str | None = N
     """Prepares incoming gaps, writes them and reports duplicate gap keys."""
     t = Tables(spark, tables_dir)
     out = output_dir(spark, "customs_gap_intake", out)
-    prepared = materialize(_prepared(t, as_of, settings), f"{out}/customs_gap")
+    prepared = materialize(_prepared(t, as_of, settings), f"{out}/prepared")
+    write_documents(prepared, out, "customs_gap")
     write_table(quality.duplicate_gap_keys(t.raw("customs_gap")), f"{out}/duplicate_keys")
     return prepared.select("name", "product", "general_name", "deadline",
                            dec("resolved_qty").alias("resolved_qty"), "status", "duplicate_key")
@@ -42,7 +43,7 @@ def _reconcile(gaps: DataFrame, decls: DataFrame, as_of: dt.date, deadline_days:
 def fifo_allocations(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
                      settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     t = Tables(spark, tables_dir)
-    alloc, _, _ = _reconcile(t.docs("customs_gap"), t.docs("customs_declaration"), as_of,
+    alloc, _, _ = _reconcile(t.docs("customs_gap", customs.unresolved()), t.docs("customs_declaration"), as_of,
                              settings.default_gap_deadline_days)
     return alloc.select("gap", "declaration", "product", "quantity")
 
@@ -54,7 +55,7 @@ def fifo_reconciliation(spark: SparkSession, tables_dir: str, out: str | None =
     declaration quantity left for later runs. Returns the updated open gaps."""
     t = Tables(spark, tables_dir)
     out = output_dir(spark, "fifo_reconciliation", out)
-    alloc, updated, positive = _reconcile(t.docs("customs_gap"), t.docs("customs_declaration"),
+    alloc, updated, positive = _reconcile(t.docs("customs_gap", customs.unresolved()), t.docs("customs_declaration"),
                                           as_of, settings.default_gap_deadline_days)
     write_table(alloc.drop("decl_rank"), f"{out}/allocations")
     write_table(customs.remaining_declarations(positive, alloc), f"{out}/customs_declaration")
@@ -67,7 +68,8 @@ def fifo_ready_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expiring_gaps(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return customs.expiring_gaps(Tables(spark, tables_dir).docs("customs_gap"), as_of)
+    return customs.expiring_gaps(
+        Tables(spark, tables_dir).docs("customs_gap", customs.near_expiry(as_of)), as_of)
 
 
 def customs_gap_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF
@@ -77,7 +79,7 @@ def customs_gap_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = A
 
 def gap_aging_report(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF
                      ) -> DataFrame:
-    return customs.gap_aging(Tables(spark, tables_dir).docs("customs_gap"), as_of)
+    return customs.gap_aging(Tables(spark, tables_dir).docs("customs_gap", customs.unresolved()), as_of)
 
 
 def customs_compliance_run(spark: SparkSession, tables_dir: str, out: str | None = None,

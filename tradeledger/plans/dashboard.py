@@ -28,7 +28,7 @@ def dual_track_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def critical_risk_count(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
                         role: str = "Admin") -> DataFrame:
     t = Tables(spark, tables_dir)
-    return dashboard.critical_risk_count(t.docs("customs_gap"), t.items, as_of, role)
+    return dashboard.critical_risk_count(t.docs("customs_gap", customs.near_expiry(as_of)), t.items, as_of, role)
 
 
 def po_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,13 +36,13 @@ def po_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shipment_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.shipment_modes(Tables(spark, tables_dir).docs("shipment"))
+    return dashboard.shipment_modes(Tables(spark, tables_dir).docs("shipment", dashboard.on_the_way()))
 
 
 def todo_counts(spark: SparkSession, tables_dir: str, role: str = "Admin") -> DataFrame:
     t = Tables(spark, tables_dir)
-    return dashboard.todo_counts(t.docs("invoice"), t.docs("purchase_order"), t.docs("shipment"),
-                                 t.docs("customs_gap"), t.docs("customs_declaration"), role)
+    return dashboard.todo_counts(t.docs("invoice"), t.docs("purchase_order"), t.docs("shipment", dashboard.on_the_way()),
+                                 t.docs("customs_gap", customs.unresolved()), t.docs("customs_declaration"), role)
 
 
 CARDS = ("gap_expiry", "cost_deviation", "banner", "inventory", "customs_gaps", "ap_invoices",

@@ -13,7 +13,7 @@ from tradeledger.operators import customs, documents, finance, quality
 from tradeledger.plans.common import Tables, output_dir
 from tradeledger.schemas import STATUS_DOMAINS
 from tradeledger.settings import AS_OF, DEFAULT_SETTINGS, Settings
-from tradeledger.sources import materialize, write_table
+from tradeledger.sources import materialize, write_documents, write_table
 
 
 def derive_invoice_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,8 +57,7 @@ def invoice_intake(spark: SparkSession, tables_dir: str, out: str | None = None)
         & F.col("entity_found") & F.coalesce(F.col("related_order_found"), F.lit(True)),
         F.lit(False))
     checked = materialize(resolved.withColumn("valid", valid), f"{out}/checked")
-    write_table(checked.where("valid").drop("valid", "entity_found", "related_order_found"),
-                f"{out}/invoice")
+    write_documents(checked.where("valid"), out, "invoice")
     write_table(checked.where(~F.col("valid")), f"{out}/quarantine")
     write_table(link_violations(checked).unionByName(
         quality.check_schema(checked, "invoice")), f"{out}/violations")
@@ -67,17 +66,17 @@ def invoice_intake(spark: SparkSession, tables_dir: str, out: str | None = None)
 
 
 def unpaid_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return finance.unpaid_invoices(Tables(spark, tables_dir).docs("invoice"))
+    return finance.unpaid_invoices(Tables(spark, tables_dir).docs("invoice", finance.is_open()))
 
 
 def ap_invoice_summary(spark: SparkSession, tables_dir: str,
                        settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    return finance.ap_invoice_summary(Tables(spark, tables_dir).docs("invoice"), settings)
+    return finance.ap_invoice_summary(Tables(spark, tables_dir).docs("invoice", finance.is_open()), settings)
 
 
 def cash_flow_report(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
                      terms_days: int = 30, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    return finance.cash_flow_report(Tables(spark, tables_dir).docs("invoice"), as_of,
+    return finance.cash_flow_report(Tables(spark, tables_dir).docs("invoice", finance.is_open()), as_of,
                                     terms_days, settings)
 
 
@@ -97,8 +96,8 @@ def cash_flow_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_
                       settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """ap_due, duty_est and their sum for the next 30 days."""
     t = Tables(spark, tables_dir)
-    ap = finance.ap_due(t.docs("invoice"), as_of, terms_days, settings)
-    duty = duty_estimate(t.docs("customs_gap"), t.items, as_of, duty_rate)
+    ap = finance.ap_due(t.docs("invoice", finance.is_open()), as_of, terms_days, settings)
+    duty = duty_estimate(t.docs("customs_gap", customs.unresolved()), t.items, as_of, duty_rate)
     both = ap.crossJoin(duty)
     return both.select("ap_due", "duty_est",
                        dec(F.col("ap_due") + F.col("duty_est")).alias("net_requirement"))

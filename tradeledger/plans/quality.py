@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeledger.operators import quality
 from tradeledger.plans.common import Tables, output_dir
-from tradeledger.plans.stock import delivery_note_violations
-from tradeledger.schemas import LINE_TABLES
+from tradeledger.schemas import LINE_TABLES, PARTY_TYPES
 from tradeledger.sources import materialize, run_concurrently, write_table
 
 SCHEMA_CHECKED = ("party", "quotation", "sales_order", "purchase_order", "delivery_note",
@@ -44,7 +43,7 @@ def check_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_supplementary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pos = Tables(spark, tables_dir).docs("purchase_order")
+    pos = Tables(spark, tables_dir).docs("purchase_order", F.col("is_supplementary"))
     return quality.duplicate_supplementary(pos, pos)
 
 
@@ -90,6 +89,30 @@ def party_intake(spark: SparkSession, tables_dir: str, out: str | None = None) -
     return master.select("name", "party_type", "country", "email_ok", "duplicate")
 
 
+def party_duplicates_fuzzy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer and supplier names, wherever they are used, that differ only by case or trailing
+    blanks: party_type, name, match_key and whether the party master has exactly that name."""
+    t = Tables(spark, tables_dir)
+
+    def names(table: str, column: str, kind: Column, in_party: bool = False) -> DataFrame:
+        return t.raw(table).select(kind.alias("party_type"), F.col(column).alias("name"),
+                                   F.lit(in_party).alias("in_party"))
+
+    used = names("party", "name", F.col("party_type"), True)
+    for table in ("quotation", "sales_order", "delivery_note"):
+        used = used.unionByName(names(table, "customer", F.lit("Customer")))
+    for table in ("purchase_order", "stock_item"):
+        used = used.unionByName(names(table, "supplier", F.lit("Supplier")))
+    used = used.unionByName(names("invoice", "entity", F.when(F.col("type") == "AR", "Customer")
+                                  .when(F.col("type") == "AP", "Supplier")))
+    spelled = (used.where(F.col("party_type").isin(*PARTY_TYPES) & F.col("name").isNotNull())
+               .groupBy("party_type", "name").agg(F.max("in_party").alias("in_party"))
+               .withColumn("match_key", F.rtrim(F.lower("name"))))
+    shared = spelled.groupBy("party_type", "match_key").count().where("count > 1").drop("count")
+    return spelled.join(shared, ["party_type", "match_key"], "left_semi").select(
+        "party_type", "name", "match_key", "in_party")
+
+
 def data_quality_audit(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Every schema, line, link, uniqueness and business check over all document tables, as
     one violation table: table_name, name, idx, field, rule, severity, value. The checks run
@@ -131,11 +154,6 @@ def data_quality_audit(spark: SparkSession, tables_dir: str, out: str | None = N
     parts.append(quality.missing_links(t.raw("customs_declaration"), "customs_declaration",
                                        "product", t.raw("stock_item").select(
                                            F.col("sku").alias("key"))))
-    parts.append(delivery_note_violations(t.raw("delivery_note"), t.raw("party"),
-                                          t.raw("sales_order"), t.raw("stock_item"))
-                 .where(F.col("rule").isin("unknown_customer", "unknown_sales_order"))
-                 .select("table_name", "name", "idx", F.lit(None).cast("string").alias("field"),
-                         "rule", "severity", F.lit(None).cast("string").alias("value")))
     run_concurrently(*[
         (lambda i=i, p=p: write_table(p.select(*quality.VIOLATION_COLUMNS), f"{out}/parts/{i:02d}"))
         for i, p in enumerate(parts)])

@@ -12,7 +12,7 @@ from tradeledger.operators import costs, documents, quality, stock
 from tradeledger.plans.common import Tables, output_dir
 from tradeledger.schemas import STATUS_DOMAINS
 from tradeledger.settings import AS_OF_TS
-from tradeledger.sources import materialize, run_concurrently, write_table
+from tradeledger.sources import materialize, run_concurrently, write_documents, write_table
 
 
 def _counted(t: Tables, order=stock.EVENT_ORDER) -> DataFrame:
@@ -62,7 +62,7 @@ def write_posting(t: Tables, posting: stock.Posting, out: str,
                       "modified": F.when(F.col("touched"), F.lit(as_of_ts).cast("timestamp_ntz"))
                       .otherwise(F.col("modified"))})
         .drop("__p", "__d", "touched"))
-    return materialize(snapshot, f"{out}/stock_item")
+    return write_documents(snapshot, out, "stock_item")
 
 
 def delivery_posting(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -134,9 +134,8 @@ def delivery_note_intake(spark: SparkSession, tables_dir: str, out: str | None =
     viol = materialize(delivery_note_violations(notes, t.raw("party"), t.raw("sales_order"),
                                                 t.raw("stock_item")), f"{out}/violations")
     bad = viol.select(F.col("name").alias("__n")).distinct()
-    write_table(documents.apply_defaults(
-        notes.join(bad, notes["name"] == bad["__n"], "left_anti"), "delivery_note"),
-        f"{out}/delivery_note")
+    write_documents(documents.apply_defaults(
+        notes.join(bad, notes["name"] == bad["__n"], "left_anti"), "delivery_note"), out, "delivery_note")
     write_table(notes.join(bad, notes["name"] == bad["__n"], "left_semi"), f"{out}/quarantine")
     return viol
 
@@ -160,7 +159,8 @@ def nightly_item_snapshot(spark: SparkSession, tables_dir: str, out: str | None
                                                .cast("timestamp_ntz"))
                             .otherwise(F.col("modified")))
                 .drop("touched"))
-    written = materialize(snapshot, f"{out}/stock_item")
-    return written.select("sku", "stock_physical", "stock_declared",
+    written = write_documents(snapshot, out, "stock_item")
+    return written.select("sku", dec("stock_physical").alias("stock_physical"),
+                          dec("stock_declared").alias("stock_declared"),
                           dec(nz("cost_landed")).alias("cost_landed"),
                           dec(nz("cost_declared")).alias("cost_declared"))

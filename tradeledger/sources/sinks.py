@@ -50,13 +50,6 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint in the session's shared checkpoint folder (never a local one),
-    so that iterative jobs keep a short lineage and survive lost executors."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Writes an intermediate result as parquet under the session's shared checkpoint folder
     and reads it back: the lineage is cut like a checkpoint, and the plan that reads it

@@ -11,6 +11,7 @@ import glob as _glob
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeledger.schemas import SCHEMAS
@@ -51,6 +52,19 @@ def read_table(spark: SparkSession, base: str, table: str, *, verify: bool = Tru
     return spark.read.schema(schema).parquet(path)
 
 
+def conformed(df: DataFrame, table: str) -> DataFrame:
+    """The declared columns of a document table with their declared types, without any others. A
+    number too large for its type becomes null."""
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])
+
+
+def write_documents(df: DataFrame, base: str, table: str) -> DataFrame:
+    """Writes a document table so that ``read_table`` takes it as input, and reads it back."""
+    path = table_path(base, table)
+    conformed(df, table).write.parquet(path)
+    return df.sparkSession.read.schema(SCHEMAS[table]).parquet(path)
+
+
 def _stream_glob(path: str) -> str:
     # The file stream source needs a folder or a glob; a single file is read through a glob
     # that matches only itself.
