@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tests.builders import D, item, write_tables
+from tests.builders import D, event, item, note, write_tables
 from tests.conftest import data_root
 from tradeledger.plans import customs, finance, items, quality, sales, stock
 from tradeledger.sources import read_table
@@ -48,3 +48,29 @@ def test_audit_reports_a_broken_link_once(spark):
     links = found.where("table_name = 'delivery_note' AND field IN ('customer', 'sales_order') AND value IS NOT NULL")
     assert links.groupBy("name", "field").count().where("count > 1").count() == 0
     assert found.where("rule IN ('unknown_customer', 'unknown_sales_order')").count() == 0
+
+
+def test_first_event_below_zero(spark, scratch):
+    folder = write_tables(spark, scratch, {
+        "stock_item": [item("A", 5, 5), item("B", 5, 1), item("C", 2, 2)],
+        "delivery_note": [note("N1", [("A", 3), ("B", 2)]), note("N2", [("A", 2), ("A", 2)]),
+                          note("N3", [("A", 9), ("C", 2)]), note("N4", [("C", 1)], lending=True)],
+        "delivery_event": [event(1, "N1", "submit", 1), event(2, "N2", "submit", 2), event(2, "N2", "submit", 2),
+                           event(3, "N3", "submit", 3), event(4, "N4", "submit", 4)]})
+    got = {r.sku: (r.event_id, r.note, r.stock_physical, r.stock_declared, r.physical_negative, r.declared_negative)
+           for r in stock.stock_negative_exposure(spark, folder).collect()}
+    assert got == {"A": (2, "N2", -2, -2, True, True), "B": (1, "N1", 3, -1, False, True),
+                   "C": (4, "N4", -1, 0, True, False)}
+
+
+def test_fulfilment_counts_what_really_left(spark, scratch):
+    folder = write_tables(spark, scratch, {
+        "stock_item": [item("A", 10, 10), item("B", 10, 10)],
+        "sales_order": [order("S1"), order("S1"), order("S2"), order("S3", item=None)],
+        "delivery_note": [note("N1", [("A", 1), ("B", 4)], sales_order="S1"), note("N2", [("A", 1)], sales_order="S2"),
+                          note("N3", [("A", 50)], sales_order="S2"), note("N4", [("A", 1)], sales_order="none")],
+        "delivery_event": [event(1, "N1", "submit", 1), event(2, "N2", "submit", 2), event(3, "N2", "cancel", 3),
+                           event(4, "N3", "submit", 4), event(5, "N4", "submit", 5)]})
+    got = {(r.sales_order, r.item): (r.customer, r.ordered_qty, r.delivered_qty, r.open_qty)
+           for r in stock.sales_order_fulfilment(spark, folder).collect()}
+    assert got == {("S1", "A"): ("Ann", 2, 1, 1), ("S1", "B"): ("Ann", 0, 4, -4), ("S2", "A"): ("Ann", 2, 0, 2)}

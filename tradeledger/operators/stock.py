@@ -119,6 +119,24 @@ def stock_ledger(items: DataFrame, movements: DataFrame) -> DataFrame:
                  plain_signed("declared_delta")).alias("message"))
 
 
+def negative_exposure(items: DataFrame, movements: DataFrame) -> DataFrame:
+    """Per known item, the first event after which a track is below 0 if nothing is rejected, with
+    both balances after it. Items that never go below 0 give no row."""
+    opening = items.select("sku", nz("stock_physical").alias("__p0"), nz("stock_declared").alias("__d0"))
+    events = _nonzero(movements.groupBy(F.col("item").alias("sku"), "event_id", "event_ts", "note", "action").agg(
+        F.sum("physical_delta").alias("physical_delta"), F.sum("declared_delta").alias("declared_delta")))
+    run = running_sums(events.join(opening, "sku"), ["sku"], ["event_ts", "event_id"], F.to_date("event_ts"),
+                       {"__cp": F.col("physical_delta"), "__cd": F.col("declared_delta")})
+    balances = run.withColumns({"stock_physical": dec(F.col("__p0") + F.col("__cp")),
+                                "stock_declared": dec(F.col("__d0") + F.col("__cd"))})
+    below = balances.where((F.col("stock_physical") < 0) | (F.col("stock_declared") < 0))
+    first = below.groupBy("sku").agg(F.min(F.struct(
+        "event_ts", "event_id", "note", "action", "stock_physical", "stock_declared")).alias("e"))
+    return first.select("sku", "e.event_id", "e.event_ts", "e.note", "e.action", "e.stock_physical",
+                        "e.stock_declared", (F.col("e.stock_physical") < 0).alias("physical_negative"),
+                        (F.col("e.stock_declared") < 0).alias("declared_negative"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Whole-note posting
 

@@ -80,6 +80,33 @@ def delivery_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return post(Tables(spark, tables_dir)).verdicts
 
 
+def stock_negative_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each item's stock would first fall below zero if every delivery were posted, to see
+    which notes the rejection of whole notes stops."""
+    t = Tables(spark, tables_dir)
+    return stock.negative_exposure(t.items, stock.stock_movements(_counted(t)))
+
+
+def sales_order_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered against really delivered quantity per sales order and item. Only notes that were
+    accepted and not cancelled count as delivered; items delivered but never ordered show too."""
+    t = Tables(spark, tables_dir)
+    orders = t.docs("sales_order")
+    done = delivery_verdicts(spark, tables_dir).where("accepted AND NOT cancelled").select(F.col("note").alias("name"))
+    none = F.lit(0).cast("decimal(18,6)")
+    ordered = orders.select(F.col("name").alias("sales_order"), F.inline("lines")).select(
+        "sales_order", "item", nz("quantity").alias("ordered"), none.alias("delivered"))
+    delivered = (t.docs("delivery_note", non_empty("sales_order")).join(done, "name", "left_semi")
+                 .select("sales_order", F.inline("lines"))
+                 .select("sales_order", "item", none.alias("ordered"), nz("quantity").alias("delivered")))
+    sums = ordered.unionByName(delivered).where(non_empty("item")).groupBy("sales_order", "item").agg(
+        dec(F.sum("ordered")).alias("ordered_qty"), dec(F.sum("delivered")).alias("delivered_qty"))
+    heads = orders.select(F.col("name").alias("sales_order"), "customer", "status")
+    return sums.join(heads, "sales_order").select(
+        "sales_order", "customer", "status", "item", "ordered_qty", "delivered_qty",
+        dec(F.col("ordered_qty") - F.col("delivered_qty")).alias("open_qty"))
+
+
 def check_delivery_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     notes = Tables(spark, tables_dir).raw("delivery_note")
     return quality.check_delivery_orders(notes).select("name", "rule", "severity").distinct()
