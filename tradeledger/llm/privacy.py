@@ -119,9 +119,9 @@ def personal_data(docs: DataFrame, text: str = "text", id: str = "doc_id", *, wo
     together = stage(near.groupBy("entity", "term").agg(
         F.count(F.lit(1)).alias("both"), F.count_distinct("window").alias("windows"))
         .where(F.col("windows") >= windows), "terms-near-entities")
-    terms = stage(together.select("term").distinct(), "terms")
+    # Counted before the join, so that no occurrence of a frequent word goes through it.
     often = (texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("term"))
-             .join(counted(terms), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n")))
+             .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
     around = near.groupBy("entity").agg((F.count(F.lit(1)) / total).alias("p"))
     # P(entity | term) / P(entity) in bits, as a share of the entity's own information.
     given = F.least(F.lit(1.0), F.col("both") / F.greatest("n", "both"))
