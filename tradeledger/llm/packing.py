@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tradeledger.llm.joins import counted
 from tradeledger.sources import stage
 
-_CACHED_CHARS = 12_000_000
+_CACHED_CHARS = 3_000_000
 _IDS_PER_GROUP = 2_000_000
 
 
