@@ -6,6 +6,9 @@ import pytest
 
 from tests.builders import D, event, item, note, write_tables
 from tests.conftest import data_root
+from tradeledger.operators.access import role_view
+from tradeledger.operators.finance import unpaid_invoices
+from tradeledger.operators.identifiers import assign_gap_numbers
 from tradeledger.plans import customs, finance, items, quality, sales, stock
 from tradeledger.sources import read_table
 
@@ -74,3 +77,43 @@ def test_fulfilment_counts_what_really_left(spark, scratch):
     got = {(r.sales_order, r.item): (r.customer, r.ordered_qty, r.delivered_qty, r.open_qty)
            for r in stock.sales_order_fulfilment(spark, folder).collect()}
     assert got == {("S1", "A"): ("Ann", 2, 1, 1), ("S1", "B"): ("Ann", 0, 4, -4), ("S2", "A"): ("Ann", 2, 0, 2)}
+
+
+def test_price_history_numbers_continue_on_the_next_day(spark, scratch):
+    def adjustment(number: int, day: int) -> dict:
+        return {"adjustment_id": number, "item": "A", "adjusted_ts": dt.datetime(2025, 1, day),
+                "cost_landed_delta": D(1), "cost_declared_delta": D(2)}
+
+    first = write_tables(spark, f"{scratch}/first", {"stock_item": [item("A")], "cost_adjustment": [
+        adjustment(1, 1), adjustment(2, 2)]})
+    items.cost_posting(spark, first, out=f"{scratch}/out")
+    write_tables(spark, f"{scratch}/later", {"cost_adjustment": [adjustment(3, 3)]})
+    spark.read.parquet(f"{scratch}/out/stock_item.parquet").write.parquet(f"{scratch}/later/stock_item.parquet")
+    items.cost_posting(spark, f"{scratch}/later", out=f"{scratch}/out2", history=f"{scratch}/out/price_history")
+    rows = spark.read.parquet(f"{scratch}/out/price_history").orderBy("idx").collect()
+    assert [(r.idx, r.adjustment_id) for r in rows] == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 3), (6, 3)]
+
+
+def test_unpaid_invoices_without_a_date_come_last(spark):
+    rows = [("I3", None), ("I1", None), ("I9", dt.date(2025, 1, 1)), ("I2", dt.date(2025, 1, 2)),
+            ("I0", dt.date(2025, 1, 2))]
+    invoices = spark.createDataFrame(
+        [(n, "AP", None, "Bob", "Unpaid", d, D(1), "THB", None) for n, d in rows],
+        "name string, type string, entity_type string, entity string, status string, invoice_date date, "
+        "total_amount decimal(18,6), currency string, related_order_type string")
+    got = {r.name: r["rank"] for r in unpaid_invoices(invoices).collect()}
+    assert got == {"I9": 1, "I0": 2, "I2": 3, "I1": 4, "I3": 5}
+
+
+def test_gap_numbers_are_one_series(spark):
+    names = "name string, modified timestamp_ntz"
+    old = spark.createDataFrame([("GAP-99998", None), ("GAP-00007", None), ("GAP-1x", None)], names)
+    new = spark.createDataFrame([("b", dt.datetime(2026, 1, 1)), ("a", dt.datetime(2025, 1, 1))], names)
+    assert {r.name: r.new_name for r in assign_gap_numbers(new, old).collect()} == {"a": "GAP-99999", "b": "GAP-100000"}
+    assert {r.new_name for r in assign_gap_numbers(new, old.limit(0)).collect()} == {"GAP-00001", "GAP-00002"}
+
+
+@pytest.mark.parametrize("role, seen", [("Sales", {"Ann"}), ("Warehouse", {"Bob"}), ("Finance", {"Ann", "Bob"})])
+def test_roles_see_their_own_type_of_party(spark, role, seen):
+    parties = spark.createDataFrame([("Ann", "Customer"), ("Bob", "Supplier")], "name string, party_type string")
+    assert {r.name for r in role_view(parties, "party", role).collect()} == seen

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.functions import dec, is_true, nz
 from tradeledger.operators.customs import expiring_gaps, fifo_ready_count
-from tradeledger.operators.ordered import running_numbers
+from tradeledger.operators.ordered import ranked
 from tradeledger.schemas import STATUS_DOMAINS
 
 MONEY_ROLES = ("Admin", "Finance")
@@ -85,12 +85,10 @@ def deviations(items: DataFrame, threshold: int = 10, baseline: str = "cost_decl
 
 def cost_deviations(items: DataFrame, threshold: int = 10, baseline: str = "cost_declared"
                     ) -> DataFrame:
-    """sku, item_name, deviation_pct, rank by absolute deviation (descending), then sku.
-    The rank is numbered per whole-percent band with band offsets, not in one task."""
-    dv = deviations(items, threshold, baseline)
-    band = -F.floor(F.abs(F.col("dev")))
-    ranked = running_numbers(dv, [], [F.abs(F.col("dev")).desc(), F.col("sku")], band, "rank")
-    return ranked.select("sku", "item_name", "deviation_pct", F.col("rank").cast("int"))
+    """sku, item_name, deviation_pct, rank by absolute deviation (descending), then sku."""
+    dv = deviations(items, threshold, baseline).select("sku", "item_name", "deviation_pct", "dev")
+    return ranked(dv, [F.abs(F.col("dev")).desc(), F.col("sku")]).select(
+        "sku", "item_name", "deviation_pct", F.col("rank").cast("int"))
 
 
 def _top_deviations(items: DataFrame, k: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.functions import dec, is_true, thb_value
 from tradeledger.operators.documents import derive_invoice_types
-from tradeledger.operators.ordered import running_numbers
+from tradeledger.operators.ordered import ranked
 from tradeledger.schemas import OPEN_INVOICE_STATUSES
 from tradeledger.settings import DEFAULT_SETTINGS, Settings
 
@@ -38,21 +38,16 @@ def unpaid_invoices(invoices: DataFrame, entity_type: str | None = None,
     entity, total_amount, status, invoice_date, currency. Without ``entity`` every party's
     invoices are listed; with it, only that party's (of ``entity_type`` when given).
 
-    The global rank is numbered per day (null dates per leading name characters) with day
-    offsets, so no single task sorts the whole table.
+    No single task sorts the whole table.
     """
     inv = derive_invoice_types(open_invoices(invoices))
     if entity is not None:
         inv = inv.where(F.col("entity") == entity)
     if entity_type is not None:
         inv = inv.where(F.col("entity_type") == entity_type)
-    no_date = F.col("invoice_date").isNull()
-    bucket = F.struct(no_date.alias("n"), F.col("invoice_date").alias("d"),
-                      F.when(no_date, F.substring("name", 1, 2)).alias("p"))
-    ranked = running_numbers(inv, [], [F.col("invoice_date").asc_nulls_last(), F.col("name")],
-                             bucket, name="rank")
-    return ranked.select(F.col("rank").cast("int"), "name", "entity_type", "entity",
-                         "total_amount", "status", "invoice_date", "currency")
+    listed = inv.select("name", "entity_type", "entity", "total_amount", "status", "invoice_date", "currency")
+    return ranked(listed, [F.col("invoice_date").asc_nulls_last(), F.col("name")]).select(
+        F.col("rank").cast("int"), *listed.columns)
 
 
 def ap_invoice_summary(invoices: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeledger.sources import stage
+
 _B = "__bucket"
 
 
@@ -65,6 +67,15 @@ def running_sums(df: DataFrame, by: Sequence[str], order: Sequence[str | Column]
     return out
 
 
+def ranked(df: DataFrame, order: Sequence[str | Column], name: str = "rank") -> DataFrame:
+    """Adds ``name``: the place of each row of the whole table in ``order``, from 1.
+
+    The buckets are sampled ranges of the order itself, so they hold about equally many rows however
+    the values are spelled or clustered. They are stored once, since a second sample could differ."""
+    ranges = df.repartitionByRange(*_cols(order)).withColumn("__range", F.spark_partition_id())
+    return running_numbers(stage(ranges, "ranges"), [], order, F.col("__range"), name).drop("__range")
+
+
 def running_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
                     bucket: Column, name: str = "n") -> DataFrame:
     """Adds ``name``: 1, 2, 3, ... per group in ``order``, consecutive across buckets."""
