@@ -40,11 +40,14 @@ class _Words(dict):
         self.chars += len(word)
         return place
 
+    def forget(self) -> None:
+        self.clear()
+        self.__init__(self.tokenizer)
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         # The tokenizer never joins text across white space, so words can be encoded by themselves.
         if self.chars > _CACHED_CHARS:
-            self.clear()
-            self.__init__(self.tokenizer)
+            self.forget()
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
         places = [np.fromiter(map(self.__getitem__, w), dtype=np.int64, count=len(w)) for w in words]
         for at in range(0, len(self.new), 5000):  # what the tokenizer returns takes far more room than the ids
@@ -94,6 +97,7 @@ def tokenized(docs: DataFrame, tokenizer: str, text: str = "text", id: str = "do
                     rows += [(key, k, start, min(length, len(ids) - start), ids[start:start + length].tobytes())
                              for k, start in enumerate(range(0, len(ids), length))]
                 yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
+        words.forget()  # the process lives on and serves other stages
 
     return docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInPandas(
         cut, f"id {kind}, piece int, start long, length long, ids binary")
