@@ -63,6 +63,32 @@ def test_repeated_lines(spark):
     assert lines.drop_repeated_lines(docs(spark, [])).count() == 0
 
 
+def test_lines_with_changed_words(spark):
+    rnd = random.Random(3)
+
+    def words(n):
+        return ["".join(rnd.choices("abcdefgh", k=rnd.randint(2, 9))) for _ in range(n)]
+
+    bases = [words(n) for n in (9, 12, 14, 15, 16, 22, 23, 40, 90, 400)]
+    texts = [" ".join(b) for b in bases]
+    for base in bases:
+        at = rnd.randrange(len(base))
+        texts += [" ".join(base[:at] + ["replaced"] + base[at + 1:]), " ".join(base[:at] + ["added"] + base[at:])]
+        many = list(base)
+        for k in range(0, len(base), 3):
+            many[k] = "other" + str(k)
+        texts.append(" ".join(many))
+    for base in bases[6:]:
+        most, spread = lines.changed_words(len(base)), list(base)
+        for k in range(most):
+            spread[(k + 1) * len(base) // (most + 1)] = "changed"
+        texts.append(" ".join(spread))
+    got = {r["doc_id"]: r["n_removed"] for r in lines.drop_repeated_lines(docs(spark, texts)).collect()}
+    want = {i: int(any(lines.near(t, earlier) for earlier in texts[:i])) for i, t in enumerate(texts)}
+    assert got == want
+    assert [want[i] for i in range(10, 40)] == [1, 1, 0] * 10 and all(want[i] for i in range(40, len(texts)))
+
+
 def test_similar_texts_match_brute_force(spark):
     rnd = random.Random(5)
     words = [f"w{i}" for i in range(400)]

@@ -1,31 +1,49 @@
-"""Removing lines that a collection of texts already holds, also with a few characters changed.
+"""Removing lines that a collection of texts already holds, also with a few words changed.
 
-Two lines within ``edits`` edits of each other share one of ``edits + 1`` segments unchanged, and
-only a few places of the longer line can hold it. So every distinct line is filed under its
-segments and looked up by the substrings of the right length and place; both are one equality
-join on hashes. The pairs that meet are checked by a banded, bit-parallel edit distance.
+How many words may differ grows with the line. The unchanged words of two such lines form so few runs
+that one of them has at least a known length. Both lines are filed under the smallest hash of every
+window of that length, so they meet in an equality join. Short lines are also filed under segments of
+their characters, one of which an edit leaves unchanged. The pairs that meet are checked by a banded,
+bit-parallel edit distance.
+
+Every line first meets only the earliest line under each of its keys, which settles most copies of one
+line without pairing them with each other. Only the rest meets all earlier lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeledger.llm.joins import counted
 from tradeledger.sources import stage
 
-_KEYS = "key long, filed boolean, line long, letters int"
-_COUNTED = "etaoinshrdlcumwf"
+_KEYS = "key long, role int, line long, words int, parity long"
+#: A key is one under which a line is filed, one by which it finds others, or both.
+_FILED, _SOUGHT = 1, 2
+#: Hashed together, in words.
+_GRAM = 3
+#: Lines of up to so many words are filed by shorter windows, longer ones by longer windows; where a
+#: pair may lie on both sides, both lines have both.
+_FEW, _SHORT_RUN, _LONG_RUN = 15, 4, 7
+
 
+def changed_words(words: int) -> int:
+    """How many words of a line may be replaced, added or removed: 1 from 9 words on, 2 from 23, and
+    one more for every 8 words."""
+    return max(int(words > 2 * _SHORT_RUN), (words - _LONG_RUN) // (_LONG_RUN + 1))
 
-def within(a: str, b: str, edits: int) -> bool:
-    """Whether at most ``edits`` insertions, deletions and replacements turn ``a`` into ``b``.
+
+def within(a: Sequence[str], b: Sequence[str], edits: int) -> bool:
+    """Whether at most ``edits`` insertions, deletions and replacements turn ``a`` into ``b``: of
+    characters in strings, of words in lists of words.
 
     Bit d of ``reached[e]`` says that e edits turn the first j characters of ``b`` into the
     first j + d - edits of ``a``; other diagonals cannot lead to an answer and are not kept.
@@ -56,7 +74,7 @@ def within(a: str, b: str, edits: int) -> bool:
     return bool(reached[edits] >> (len(a) - len(b) + edits) & 1)
 
 
-def _common(a: str, b: str) -> int:
+def _common(a: Sequence[str], b: Sequence[str]) -> int:
     """Length of the longest common beginning."""
     low, high = 0, min(len(a), len(b))
     while low < high:
@@ -101,65 +119,129 @@ def segment_keys(line: str, edits: int) -> tuple[list[int], list[int]]:
     return keys[:own], keys[own:]
 
 
-def _letters(line: str) -> int:
-    """For each of 16 letters, whether the line has an odd number of it. An edit changes at most
-    two of these bits."""
-    bits = 0
-    for letter in _COUNTED:
-        bits = bits << 1 | line.count(letter) & 1
-    return bits
-
-
-def _near_pairs(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs (a, b) of line hashes that may be within ``edits`` edits. ``lines``: line, text."""
-    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch.drop_duplicates("line")
-            keys: list[int] = []
-            filed, sought, letters = [], [], []
-            for line in batch["text"]:
-                own, others = segment_keys(line, edits)
-                keys += own
-                keys += others
-                filed.append(len(own))
-                sought.append(len(others))
-                letters.append(_letters(line))
-            counts = np.add(filed, sought)
-            yield pd.DataFrame({
-                "key": np.array(keys, dtype=np.uint64).view(np.int64),
-                "filed": np.repeat(np.tile([True, False], len(filed)), np.ravel([filed, sought], "F")),
-                "line": np.repeat(batch["line"].to_numpy(), counts),
-                "letters": np.repeat(np.array(letters, dtype=np.int32), counts)})
-
-    keys = lines.mapInPandas(keyed, _KEYS).repartition("key") \
-        .dropDuplicates(["key", "filed", "line"])
-    a, b = keys.where("filed").alias("a"), keys.where("not filed").alias("b")
-    alike = F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= 2 * edits
-    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.line") != F.col("b.line")) & alike)
-            .select(F.least("a.line", "b.line").alias("a"), F.greatest("a.line", "b.line").alias("b"))
-            .distinct())
-
-
-def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs (a, b) of hashes of different lines within ``edits`` edits."""
-    pairs = stage(_near_pairs(lines.select("line", "text"), edits), "line-pairs")
-    sides = stage(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line-sides")
-    texts = stage(lines.select("line", "text").join(counted(sides), "line", "left_semi")
-                  .dropDuplicates(["line"]), "line-texts")
-    a = texts.select(F.col("line").alias("a"), F.col("text").alias("text_a"))
-    b = texts.select(F.col("line").alias("b"), F.col("text").alias("text_b"))
+class _Hashes(dict[str, int]):
+    def __missing__(self, word: str) -> int:
+        if len(self) > 200_000:
+            self.clear()
+        self[word] = found = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+        return found
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ values >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
+    return values ^ values >> np.uint64(29)
+
+
+def word_keys(hashes: np.ndarray, counts: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of lines, and the number of the line of each. Lines that share ``run`` words in a row
+    share a key. ``hashes``: of the words of all lines; ``counts``: words by line."""
+    line = np.repeat(np.arange(len(counts)), counts)
+    if len(line) < run:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    grams = hashes[:len(hashes) - _GRAM + 1]
+    for k in range(1, _GRAM):
+        grams = _mixed(grams) + hashes[k:len(hashes) - _GRAM + 1 + k]
+    grams = _mixed(grams)
+    least = np.lib.stride_tricks.sliding_window_view(grams, run - _GRAM + 1).min(axis=1)
+    whole = line[:len(least)] == line[run - 1:]
+    least, line = least[whole], line[:len(whole)][whole]
+    new = np.ones(len(least), bool)
+    new[1:] = (least[1:] != least[:-1]) | (line[1:] != line[:-1])
+    return least[new], line[new]
+
+
+def _keyed(batches: Iterator[pd.DataFrame], edits: int) -> Iterator[pd.DataFrame]:
+    known = _Hashes()
+    for batch in batches:
+        batch = batch.drop_duplicates("line")
+        split = [text.split() for text in batch["text"]]
+        counts = np.array([len(words) for words in split], dtype=np.int64)
+        hashes = np.array([known[word] for words in split for word in words], dtype=np.uint64)
+        owner = np.repeat(np.arange(len(counts)), counts)
+        parity = np.zeros(len(counts), np.uint64)
+        filled = counts > 0
+        if len(hashes):
+            parity[filled] = np.bitwise_xor.reduceat(
+                np.uint64(1) << (hashes >> np.uint64(58)), (np.cumsum(counts) - counts)[filled])
+        keys, lines, roles = [], [], []
+        for run, chosen in ((_SHORT_RUN, (counts > 2 * _SHORT_RUN) & (counts <= _FEW)),
+                            (_LONG_RUN, counts >= _FEW)):
+            found, line = word_keys(hashes[chosen[owner]], counts[chosen], run)
+            keys.append(found)
+            lines.append(np.flatnonzero(chosen)[line])
+            roles.append(np.full(len(found), _FILED | _SOUGHT))
+        for at, text in enumerate(batch["text"]):
+            # In longer lines, an edit of any character changes no more words than allowed.
+            if edits > 1 or changed_words(int(counts[at]) - 1) < 2:
+                own, others = segment_keys(text, edits)
+                keys.append(np.array(own + others, dtype=np.uint64))
+                lines.append(np.full(len(own) + len(others), at))
+                roles.append(np.repeat([_FILED, _SOUGHT], [len(own), len(others)]))
+        line = np.concatenate(lines)
+        yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "role": np.concatenate(roles).astype(np.int32),
+                            "line": batch["line"].to_numpy()[line], "words": counts[line].astype(np.int32),
+                            "parity": parity.view(np.int64)[line]})
+
+
+def _alike(edits: int) -> Column:
+    """Whether lines a and b can be near each other, by the number and the parity of their words."""
+    words = F.least("a.words", "b.words")
+    most = F.greatest(F.when(words > 2 * _SHORT_RUN, 1).otherwise(0),
+                      F.floor((words - _LONG_RUN) / (_LONG_RUN + 1)))
+    # A changed word changes at most two bits of the parity; an edited blank changes three words.
+    return ((F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= F.greatest(F.lit(3 * edits), 2 * most))
+            & (F.abs(F.col("a.words") - F.col("b.words")) <= F.greatest(F.lit(edits), most)))
+
+
+def near(a: str, b: str, edits: int = 1) -> bool:
+    """Whether two lines differ by at most ``edits`` characters, or by few words for their length."""
+    if within(a, b, edits):
+        return True
+    one, other = a.split(), b.split()
+    most = changed_words(min(len(one), len(other)))
+    # So many words at least have to change, whatever their order. Few are tried first, as that is fast.
+    counts, others = Counter(one), Counter(other)
+    tried = max((counts - others).total(), (others - counts).total())
+    if tried > most:
+        return False
+    while tried < most and not within(one, other, tried):
+        tried = min(2 * tried + 1, most)
+    return tried < most or within(one, other, most)
 
-    @F.pandas_udf("boolean")
-    def near(one: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series([within(x, y, edits) for x, y in zip(one, other)], dtype=bool)
 
-    return pairs.join(a, "a").join(b, "b").where(near("text_a", "text_b")).select("a", "b")
+def _later_lines(lines: DataFrame, edits: int) -> DataFrame:
+    """Column line: the lines that are near an earlier one. ``lines``: line (a number that grows from
+    earlier to later lines), text."""
+    keys = stage(lines.mapInPandas(lambda batches: _keyed(batches, edits), _KEYS), "line-keys")
+
+    @F.pandas_udf("boolean")
+    def are_near(one: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series([near(x, y, edits) for x, y in zip(one, other)], dtype=bool)
+
+    def checked(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stage(pairs.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), f"{name}-pairs")
+        sides = stage(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), f"{name}-sides")
+        texts = stage(lines.join(counted(sides), "line", "left_semi").dropDuplicates(["line"]), f"{name}-texts")
+        a = texts.select(F.col("line").alias("a"), F.col("text").alias("text_a"))
+        b = texts.select(F.col("line").alias("b"), F.col("text").alias("text_b"))
+        # Few bytes can be many pairs, so they are dealt out again.
+        dealt = pairs.repartition(4 * lines.sparkSession.sparkContext.defaultParallelism)
+        return stage(dealt.join(a, "a").join(b, "b").where(are_near("text_a", "text_b"))
+                     .select(F.col("b").alias("line")).distinct(), name)
+
+    earlier = (F.col("a.key") == F.col("b.key")) & (F.col("a.line") < F.col("b.line")) & _alike(edits)
+    first = keys.groupBy("key").agg(F.min(F.struct("line", "words", "parity")).alias("first")).select("key", "first.*")
+    settled = checked(first.alias("a").join(keys.alias("b"), earlier), "copies-of-first-lines")
+    rest = keys.join(counted(settled), "line", "left_anti")
+    meet = (F.col("a.role") == F.lit(_FILED | _SOUGHT)) | (F.col("a.role") != F.col("b.role"))
+    return settled.unionByName(checked(keys.alias("a").join(rest.alias("b"), earlier & meet), "copies-of-other-lines"))
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id", *,
                         edits: int = 1, min_chars: int = 20) -> DataFrame:
-    """``docs`` with every line taken out of the text that repeats an earlier one, exactly or
-    within ``edits`` edits, and two new columns: n_lines and n_removed (int).
+    """``docs`` with every line taken out of the text that repeats an earlier one, exactly,
+    within ``edits`` edits or with few words changed for its length (``changed_words``), and two new
+    columns: n_lines and n_removed (int).
 
     Earlier means in a row with a smaller id (null first), or further up in the same text. Lines
     under ``min_chars`` characters stay. Rows that are equal in id and text count as one row and
@@ -173,14 +255,12 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id",
     firsts = stage(lines.groupBy("line", F.xxhash64(F.lit(1), "text").alias("line2"))
                    .agg(F.min(F.struct("id", "version", "number")).alias("at"))
                    .select("line", "at"), "first-lines")
-    pairs = stage(_near_lines(lines, edits), "near-lines")
-    places = firsts.join(counted(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()),
-                         "line", "left_semi").groupBy("line").agg(F.min("at").alias("at"))
-    a = places.select(F.col("line").alias("a"), F.col("at").alias("at_a"))
-    b = places.select(F.col("line").alias("b"), F.col("at").alias("at_b"))
-    later = stage(pairs.join(a, "a").join(b, "b").select(
-        F.when(F.col("at_a") > F.col("at_b"), F.col("a")).otherwise(F.col("b")).alias("line"))
-        .distinct(), "later-lines")
+    order = stage(firsts.groupBy("line").agg(F.min("at").alias("at")).orderBy("at")
+                  .select("line", F.monotonically_increasing_id().alias("place")), "line-order")
+    placed = stage(lines.select("line", "text").join(order, "line")
+                   .select(F.col("place").alias("line"), "text"), "placed-lines")
+    later = stage(order.join(counted(_later_lines(placed, edits)).withColumnRenamed("line", "place"),
+                             "place", "left_semi").select("line"), "later-lines")
     kept = (firsts.join(counted(later), "line", "left_anti").select("at.*")
             .groupBy("id", "version").agg(F.collect_list("number").alias("numbers")))
 
