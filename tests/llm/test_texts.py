@@ -227,6 +227,12 @@ def test_rendering():
     assert html.visible_text("a<![if x]>b</td></p>") == "ab"
 
 
+def test_a_head_ends_without_its_tag():
+    assert html.visible_text("<head><title>T</title><p>Hello") == "Hello"
+    assert html.visible_text("<head><meta charset=x><script>no</script>\n Hello <b>you</b>") == "Hello you"
+    assert html.visible_text("<head><title>T</title><style>no</style></head>Hello") == "Hello"
+
+
 def test_urls(spark):
     cases = [(1, "https://Shop.Example.COM/en/1?x=1", "shop.example.com", "/en/1", "example.com/en/", "block"),
              (2, "http://www.example.com/en/a#b", "www.example.com", "/en/a", "www.example.com/en/", "allow"),

@@ -37,6 +37,9 @@ _CLOSES = {
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "body": ({"head"}, set()),
 }
+#: May stand in a head; any other element, and any text, begins the body.
+_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style",
+         "template", "title"}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 _WIDEST = 40
 
@@ -101,6 +104,8 @@ class _Page(HTMLParser):
         return self.parse_bogus_comment(i)  # a browser takes <![if ...]> for a comment
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _HEAD and self.open[-1].tag == "head":
+            self._close({"head"}, set())
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
         elif tag in _BLOCKS or tag in _SPACED:
@@ -134,6 +139,8 @@ class _Page(HTMLParser):
                     else {"table"} - {tag})
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\f\r"):
+            self._close({"head"}, set())
         top = self.open[-1]
         if top.hidden:
             return
