@@ -233,6 +233,11 @@ def test_a_head_ends_without_its_tag():
     assert html.visible_text("<head><title>T</title><style>no</style></head>Hello") == "Hello"
 
 
+def test_less_than_is_text():
+    assert html.visible_text("<p>so if a < b then c <3 d") == "so if a < b then c <3 d"
+    assert html.visible_text("1 < 2 and more <a href=") == "1 < 2 and more"
+
+
 def test_urls(spark):
     cases = [(1, "https://Shop.Example.COM/en/1?x=1", "shop.example.com", "/en/1", "example.com/en/", "block"),
              (2, "http://www.example.com/en/a#b", "www.example.com", "/en/a", "www.example.com/en/", "allow"),

@@ -41,6 +41,8 @@ _CLOSES = {
 _HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style",
          "template", "title"}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
+#: Any other < is text.
+_TAG = re.compile("<[A-Za-z/!?]")
 _WIDEST = 40
 
 
@@ -221,8 +223,8 @@ def visible_text(html: str | None) -> str | None:
     if html is None:
         return None
     page = _Page()
-    whole = html.rfind(">") + 1
-    page.feed(html[:whole] + html[whole:].partition("<")[0])  # a tag that never ends shows nothing
+    unended = _TAG.search(html, html.rfind(">") + 1)
+    page.feed(html[:unended.start()] if unended else html)  # a tag that never ends shows nothing
     page.close()
     return page.text()
 
