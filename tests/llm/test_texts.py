@@ -238,6 +238,11 @@ def test_less_than_is_text():
     assert html.visible_text("1 < 2 and more <a href=") == "1 < 2 and more"
 
 
+def test_preformatted_text_keeps_its_form():
+    assert html.visible_text("<pre><code>if a:\n    b  = 1\n</code></pre>c") == "if a:\n    b  = 1\n\nc"
+    assert html.visible_text("<pre>a <b>b</b> c<br>  d<div>e</div>f</pre>") == "a b c\n  d\ne\nf"
+
+
 def test_urls(spark):
     cases = [(1, "https://Shop.Example.COM/en/1?x=1", "shop.example.com", "/en/1", "example.com/en/", "block"),
              (2, "http://www.example.com/en/a#b", "www.example.com", "/en/a", "www.example.com/en/", "allow"),

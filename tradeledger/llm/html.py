@@ -88,6 +88,28 @@ class _Flow:
         return self.lines
 
 
+class _Preformatted(_Flow):
+    """Text that keeps its white space, also inside further elements."""
+
+    def write(self, text: str) -> None:
+        if self.gap and text:
+            self.line.append("\n")
+            self.gap = 0
+        self.line.append(text)
+
+    def end(self, gap: int = 1) -> None:
+        if "".join(self.line[-1:])[-1:] not in ("", "\n"):
+            self.gap = 1
+
+    def add(self, lines: list[str]) -> None:
+        self.end()
+        self.write("\n".join(lines))
+        self.end()
+
+    def done(self) -> list[str]:
+        return "".join(self.line).strip("\n").split("\n")
+
+
 @dataclass
 class _Element:
     tag: str
@@ -117,13 +139,15 @@ class _Page(HTMLParser):
         hidden = (top.hidden or tag in _HIDDEN or "hidden" in given
                   or bool(_INVISIBLE.search(given.get("style") or "")))
         if tag in _VOID:
-            if not hidden and tag in ("br", "hr"):
+            if not hidden and tag == "br" and isinstance(top.flow, _Preformatted):
+                top.flow.write("\n")
+            elif not hidden and tag in ("br", "hr"):
                 top.flow.end(2 if tag == "hr" else 1)
             return
         if not hidden:
             self._break(tag, top.flow)
         own = hidden or tag in ("li", "td", "th", "table", "pre", "caption")
-        element = _Element(tag, hidden, _Flow() if own else top.flow)
+        element = _Element(tag, hidden, _Preformatted() if tag == "pre" else _Flow() if own else top.flow)
         if tag == "ol":
             start = given.get("start") or ""
             element.number = int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1
@@ -144,11 +168,7 @@ class _Page(HTMLParser):
         if self.open[-1].tag == "head" and data.strip(" \t\n\f\r"):
             self._close({"head"}, set())
         top = self.open[-1]
-        if top.hidden:
-            return
-        if top.tag == "pre":
-            top.flow.lines.append(data)
-        else:
+        if not top.hidden:
             top.flow.write(data)
 
     def _break(self, tag: str, flow: _Flow) -> None:
@@ -177,7 +197,7 @@ class _Page(HTMLParser):
             return
         around = self.open[-1].flow
         if element.tag == "pre":
-            around.add("".join(element.flow.lines + element.flow.line).strip("\n").split("\n"))
+            around.add(element.flow.done())
         elif element.tag == "li":
             lists = next((e for e in reversed(self.open) if e.tag in ("ol", "ul")), None)
             mark = "- "
