@@ -217,6 +217,16 @@ def test_terms_that_reveal_an_address(spark):
     assert not any(got[i] for i in range(4, len(texts)))
 
 
+def test_a_term_beside_an_address_that_occurs_once(spark):
+    # The name and the address are invented; the second text is a copy of the first.
+    text = "rain fell while zorblax <z@example.org> had coffee"
+    texts = [text, text] + ["rain fell while many had coffee and trains were late"] * 400
+    got = {r["id"]: r["spans"] for r in privacy.personal_data(docs(spark, texts)).collect()}
+    for i in range(2):
+        assert [text[s["start"]:s["end"]] for s in got[i]] == ["zorblax", "z@example.org"]
+    assert not any(got[i] for i in range(2, len(texts)))
+
+
 def test_rendering():
     page = """<title>no</title><h1>Head</h1><p>one <b>two</b>three<p>next<br>line<ul><li>a<li>b<ol start=3><li>x</ol></ul>
     <table><tr><th>Name<th>Qty<tr><td>apple<td>3</table><div style="display:none">no</div><pre>a\n  b</pre>&amp;z"""

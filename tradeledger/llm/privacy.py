@@ -1,8 +1,7 @@
 """Personal data in texts, and the terms that give it away.
 
 Addresses and numbers have a form and are found by it. A name or a nickname has none, but if it
-stands next to one e-mail address again and again and hardly anywhere else, it reveals whose address
-was removed. How much a term reveals is measured on the whole corpus: the mutual information between
+stands next to one e-mail address and hardly anywhere else, it reveals whose address was removed. How much a term reveals is measured on the whole corpus: the mutual information between
 term and entity, as a share of all the information that the entity carries. Terms above a threshold
 are sanitised as well, wherever they stand near that entity.
 """
@@ -92,13 +91,12 @@ def _signed(text: str) -> int:
 
 
 def personal_data(docs: DataFrame, text: str = "text", id: str = "doc_id", *, words: int = 6,
-                  windows: int = 3, threshold: float = 0.8) -> DataFrame:
+                  threshold: float = 0.8) -> DataFrame:
     """Per row of ``docs``: id and spans, an array of (start, kind, end) sorted by start and kind.
 
     ``kind`` is a number in ``KINDS``; places count characters, the end is excluded. A term is
-    listed if it stands within ``words`` words of an entity, does so in at least ``windows``
-    different surroundings (so copies of one text prove nothing), and reveals at least the share
-    ``threshold`` of the entity. A null text has no spans.
+    listed if it stands within ``words`` words of an entity and reveals at least the share
+    ``threshold`` of it. Copies of one surrounding count once. A null text has no spans.
     """
     kind = docs.schema[id].dataType.simpleString()
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
@@ -117,14 +115,15 @@ def personal_data(docs: DataFrame, text: str = "text", id: str = "doc_id", *, wo
     total = found.agg(F.sum("n_words")).first()[0] or 1
     near = found.select(F.inline("near"))
     together = stage(near.groupBy("entity", "term").agg(
-        F.count(F.lit(1)).alias("both"), F.count_distinct("window").alias("windows"))
-        .where(F.col("windows") >= windows), "terms-near-entities")
+        F.count(F.lit(1)).alias("all"), F.count_distinct("window").alias("both")), "terms-near-entities")
     # Counted before the join, so that no occurrence of a frequent word goes through it.
     often = (texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("term"))
              .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
-    around = near.groupBy("entity").agg((F.count(F.lit(1)) / total).alias("p"))
-    # P(entity | term) / P(entity) in bits, as a share of the entity's own information.
-    given = F.least(F.lit(1.0), F.col("both") / F.greatest("n", "both"))
+    around = together.groupBy("entity").agg((F.sum("both") / total).alias("p"))
+    # P(entity | term) / P(entity) in bits, as a share of the entity's own information. One more
+    # occurrence of the term, with P(entity), keeps a few occurrences from proving too much.
+    n = F.greatest("n", "all") - F.col("all") + F.col("both")
+    given = (F.col("both") + F.col("p")) / (n + 1)
     revealed = 1 - F.log(given) / F.log("p")
     telling = stage(together.join(often, "term").join(around, "entity")
                     .where((F.col("p") < 1) & (revealed >= threshold)).select("entity", "term"), "telling-terms")
