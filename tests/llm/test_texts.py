@@ -63,6 +63,16 @@ def test_repeated_lines(spark):
     assert lines.drop_repeated_lines(docs(spark, [])).count() == 0
 
 
+def test_short_lines_of_repeated_runs(spark):
+    menu, long = "Home\nAbout us\nContact\nImprint", "this line is long enough to count"
+    texts = [f"{menu}\n{long}\n\nYes.", f"{menu}\na new line that is long enough\nYes.", f"Yes.\n{long}\n\nNo.",
+             f"{menu}\n{long}\n\nYes.", "Yes.", "0\n" * 30 + "0"]
+    got = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(docs(spark, texts)).collect()}
+    assert [got[i] for i in range(5)] == [
+        texts[0], "a new line that is long enough\nYes.", "", "", "Yes."]
+    assert got[5].count("0") >= 20
+
+
 def test_lines_with_changed_words(spark):
     rnd = random.Random(3)
 

@@ -237,6 +237,53 @@ def _later_lines(lines: DataFrame, edits: int) -> DataFrame:
     return settled.unionByName(checked(keys.alias("a").join(rest.alias("b"), earlier & meet), "copies-of-other-lines"))
 
 
+def short_runs(lines: list[str], min_chars: int) -> Iterator[tuple[int, int, int, str]]:
+    """For every short line, the run of lines by which its repetition is recognised: it and as many
+    after it as have ``min_chars`` characters together, at the end of the text also lines before it.
+    Gives the line's number, the run's first and last line, and its text. A run that overlaps an
+    equal one is left out, and so are blank lines."""
+    seen: dict[str, int] = {}
+    for number, line in enumerate(lines):
+        if len(line) >= min_chars or not line.strip():
+            continue
+        first = last = number
+        chars = len(line)
+        while chars < min_chars and last + 1 < len(lines):
+            last += 1
+            chars += len(lines[last])
+        at_end = chars < min_chars
+        while chars < min_chars and first:
+            first -= 1
+            chars += len(lines[first])
+        if chars < min_chars:
+            return
+        run = "\n".join(lines[first:last + 1])
+        if seen.get(run, -1) < first:
+            seen[run] = last
+            yield number, first, last, run
+        if at_end:
+            return
+
+
+def _first_runs(own: DataFrame, min_chars: int) -> DataFrame:
+    """Column at: where each run of ``short_runs`` comes first."""
+    @F.pandas_udf("array<struct<number:int,run:long,run2:long>>")
+    def runs(texts: pd.Series) -> pd.Series:
+        out = []
+        for text in texts:
+            found = []
+            for number, _, _, run in short_runs(text.split("\n"), min_chars):
+                digest = xxhash.xxh3_128_digest(run.encode("utf-8", "surrogatepass"))
+                found.append((number, int.from_bytes(digest[:8], "big", signed=True),
+                              int.from_bytes(digest[8:], "big", signed=True)))
+            out.append(found)
+        return pd.Series(out, dtype=object)
+
+    short = F.exists(F.split("text", "\n", -1), lambda line: F.length(line) < min_chars)
+    return (own.where(short).select("id", "version", F.inline(runs("text")))
+            .groupBy("run", "run2").agg(F.min(F.struct("id", "version", "number")).alias("at")).select("at"))
+
+
 def drop_repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id", *,
                         edits: int = 1, min_chars: int = 20) -> DataFrame:
     """``docs`` with every line taken out of the text that repeats an earlier one, exactly,
@@ -244,7 +291,8 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id",
     columns: n_lines and n_removed (int).
 
     Earlier means in a row with a smaller id (null first), or further up in the same text. Lines
-    under ``min_chars`` characters stay. Rows that are equal in id and text count as one row and
+    under ``min_chars`` characters go where a run of lines with so many characters repeats, and where
+    all longer lines of the text go. Rows that are equal in id and text count as one row and
     keep the same lines. A null text stays null and has no lines; an empty one has one.
     """
     own = docs.select(F.struct(*docs.columns).alias("row"), F.col(id).alias("id"),
@@ -261,7 +309,8 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id",
                    .select(F.col("place").alias("line"), "text"), "placed-lines")
     later = stage(order.join(counted(_later_lines(placed, edits)).withColumnRenamed("line", "place"),
                              "place", "left_semi").select("line"), "later-lines")
-    kept = (firsts.join(counted(later), "line", "left_anti").select("at.*")
+    kept = (firsts.join(counted(later), "line", "left_anti").select("at")
+            .unionByName(_first_runs(own, min_chars)).select("at.*")
             .groupBy("id", "version").agg(F.collect_list("number").alias("numbers")))
 
     @F.pandas_udf("text string, n_lines int, n_removed int")
@@ -273,7 +322,12 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id",
                 continue
             keep = set() if keep is None else set(keep)
             all_lines = whole.split("\n")
-            left = [x for i, x in enumerate(all_lines) if len(x) < min_chars or i in keep]
+            long = {i for i, x in enumerate(all_lines) if len(x) >= min_chars}
+            gone = long - keep
+            for number, first, last, _ in short_runs(all_lines, min_chars):
+                if number not in keep:
+                    gone.update(range(first, last + 1))
+            left = [] if long and long <= gone else [x for i, x in enumerate(all_lines) if i not in gone]
             out.append(("\n".join(left), len(all_lines), len(all_lines) - len(left)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_removed"])
 
