@@ -8,7 +8,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeledger.llm import covertree, html, jaccard, language, lines, mixing, neighbours, packing, privacy, urls
+from tradeledger.llm import (
+    covertree, html, jaccard, language, lines, mixing, neighbours, packing, privacy, textquality, urls, whitening,
+)
 from tradeledger.sources import stage
 
 
@@ -92,3 +94,19 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     vectors = _table(spark, tables, "embeddings")
     found = neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The four strongest components of every embedding, uncorrelated and of unit variance."""
+    return (whitening.whiten(_table(spark, tables, "embeddings")).withColumnRenamed("id", "vec_id")
+            .withColumn("deviation", F.col("deviation").try_cast("long")))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """How good every document is. A third of the documents is held out of the training, to measure how well
+    unseen texts are judged."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = _table(spark, tables, "documents")
+    model = textquality.train(docs, _table(spark, tables, "labels").where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), textquality.score("text", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
