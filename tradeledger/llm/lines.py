@@ -19,17 +19,21 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeledger.llm.joins import counted
 from tradeledger.sources import stage
 
-_KEYS = "key long, role int, line long, words int, parity long"
+_KEYS = "key long, line long, role int"
 #: A key is one under which a line is filed, one by which it finds others, or both.
 _FILED, _SOUGHT = 1, 2
 #: Hashed together, in words.
 _GRAM = 3
+#: Where a line has words, as Python's ``split`` sees it.
+_WORD_BREAK = r"(?U)[\s\x1c-\x1f]+"
+#: So many lines, eight bytes each, are still sent to every task.
+_BROADCAST_LINES = 2_000_000
 #: Lines of up to so many words are filed by shorter windows, longer ones by longer windows; where a
 #: pair may lie on both sides, both lines have both.
 _FEW, _SHORT_RUN, _LONG_RUN = 15, 4, 7
@@ -158,11 +162,6 @@ def _keyed(batches: Iterator[pd.DataFrame], edits: int) -> Iterator[pd.DataFrame
         counts = np.array([len(words) for words in split], dtype=np.int64)
         hashes = np.array([known[word] for words in split for word in words], dtype=np.uint64)
         owner = np.repeat(np.arange(len(counts)), counts)
-        parity = np.zeros(len(counts), np.uint64)
-        filled = counts > 0
-        if len(hashes):
-            parity[filled] = np.bitwise_xor.reduceat(
-                np.uint64(1) << (hashes >> np.uint64(58)), (np.cumsum(counts) - counts)[filled])
         keys, lines, roles = [], [], []
         for run, chosen in ((_SHORT_RUN, (counts > 2 * _SHORT_RUN) & (counts <= _FEW)),
                             (_LONG_RUN, counts >= _FEW)):
@@ -173,14 +172,22 @@ def _keyed(batches: Iterator[pd.DataFrame], edits: int) -> Iterator[pd.DataFrame
         for at, text in enumerate(batch["text"]):
             # In longer lines, an edit of any character changes no more words than allowed.
             if edits > 1 or changed_words(int(counts[at]) - 1) < 2:
-                own, others = segment_keys(text, edits)
-                keys.append(np.array(own + others, dtype=np.uint64))
-                lines.append(np.full(len(own) + len(others), at))
-                roles.append(np.repeat([_FILED, _SOUGHT], [len(own), len(others)]))
+                own, others = map(set, segment_keys(text, edits))
+                parts = own & others, own - others, others - own
+                keys.append(np.array([key for part in parts for key in part], dtype=np.uint64))
+                lines.append(np.full(len(own | others), at))
+                roles.append(np.repeat([_FILED | _SOUGHT, _FILED, _SOUGHT], list(map(len, parts))))
         line = np.concatenate(lines)
-        yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "role": np.concatenate(roles).astype(np.int32),
-                            "line": batch["line"].to_numpy()[line], "words": counts[line].astype(np.int32),
-                            "parity": parity.view(np.int64)[line]})
+        yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "line": batch["line"].to_numpy()[line],
+                            "role": np.concatenate(roles).astype(np.int32)})
+
+
+def _shape(text: str) -> list[Column]:
+    """The number of words of a line, and their parity: each word flips one of 64 bits."""
+    words = F.filter(F.split(text, _WORD_BREAK), lambda word: word != "")
+    bits = F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(word), F.lit(64)).cast("int"))))
+    return [F.size(words).alias("words"), bits.alias("parity")]
 
 
 def _alike(edits: int) -> Column:
@@ -209,19 +216,27 @@ def near(a: str, b: str, edits: int = 1) -> bool:
     return tried < most or within(one, other, most)
 
 
-def _later_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Column line: the lines that are near an earlier one. ``lines``: line (a number that grows from
-    earlier to later lines), text."""
-    keys = stage(lines.mapInPandas(lambda batches: _keyed(batches, edits), _KEYS), "line-keys")
+def _later_lines(lines: DataFrame, order: DataFrame, edits: int) -> DataFrame:
+    """Column line: the lines that are near an earlier one. ``lines``: line (a hash), text, also repeated;
+    ``order`` (a stored table): line, place (grows from earlier to later lines), words, parity."""
+    key = Window.partitionBy("key")
+    # Most keys belong to one line alone. They go before anything is joined or stored.
+    shared = stage(lines.mapInPandas(lambda batches: _keyed(batches, edits), _KEYS)
+                   .withColumns({"least": F.min("line").over(key), "most": F.max("line").over(key)})
+                   .where("least != most").select("key", "line", "role").distinct(), "shared-keys")
+    keys = stage(shared.join(order, "line").select("key", "role", F.struct("place", "line", "words", "parity").alias("b"))
+                 .withColumns({"a": F.min("b").over(key), "lines": F.count(F.lit(1)).over(key)}), "line-keys")
 
     @F.pandas_udf("boolean")
     def are_near(one: pd.Series, other: pd.Series) -> pd.Series:
         return pd.Series([near(x, y, edits) for x, y in zip(one, other)], dtype=bool)
 
     def checked(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = stage(pairs.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), f"{name}-pairs")
+        pairs = stage(pairs.where((F.col("a.place") < F.col("b.place")) & _alike(edits))
+                      .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), f"{name}-pairs")
         sides = stage(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), f"{name}-sides")
-        texts = stage(lines.join(counted(sides), "line", "left_semi").dropDuplicates(["line"]), f"{name}-texts")
+        texts = stage(lines.join(counted(sides, _BROADCAST_LINES), "line", "left_semi").dropDuplicates(["line"]),
+                      f"{name}-texts")
         a = texts.select(F.col("line").alias("a"), F.col("text").alias("text_a"))
         b = texts.select(F.col("line").alias("b"), F.col("text").alias("text_b"))
         # Few bytes can be many pairs, so they are dealt out again.
@@ -229,12 +244,15 @@ def _later_lines(lines: DataFrame, edits: int) -> DataFrame:
         return stage(dealt.join(a, "a").join(b, "b").where(are_near("text_a", "text_b"))
                      .select(F.col("b").alias("line")).distinct(), name)
 
-    earlier = (F.col("a.key") == F.col("b.key")) & (F.col("a.line") < F.col("b.line")) & _alike(edits)
-    first = keys.groupBy("key").agg(F.min(F.struct("line", "words", "parity")).alias("first")).select("key", "first.*")
-    settled = checked(first.alias("a").join(keys.alias("b"), earlier), "copies-of-first-lines")
-    rest = keys.join(counted(settled), "line", "left_anti")
-    meet = (F.col("a.role") == F.lit(_FILED | _SOUGHT)) | (F.col("a.role") != F.col("b.role"))
-    return settled.unionByName(checked(keys.alias("a").join(rest.alias("b"), earlier & meet), "copies-of-other-lines"))
+    settled = checked(keys, "copies-of-first-lines")
+    # Two lines of a key are one pair, which is settled.
+    rest = keys.where("lines > 2").select("key", "role", "b")
+    open_lines = rest.join(counted(settled, _BROADCAST_LINES).withColumnRenamed("line", "_line"),
+                           F.col("b.line") == F.col("_line"), "left_anti")
+    x, y = rest.withColumnRenamed("b", "a").alias("x"), open_lines.alias("y")
+    meet = (F.col("x.role") == F.lit(_FILED | _SOUGHT)) | (F.col("x.role") != F.col("y.role"))
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & meet & (F.col("a.place") < F.col("b.place")) & _alike(edits))
+    return settled.unionByName(checked(pairs.select("a", "b"), "copies-of-other-lines"))
 
 
 def short_runs(lines: list[str], min_chars: int) -> Iterator[tuple[int, int, int, str]]:
@@ -295,22 +313,19 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id",
     all longer lines of the text go. Rows that are equal in id and text count as one row and
     keep the same lines. A null text stays null and has no lines; an empty one has one.
     """
-    own = docs.select(F.struct(*docs.columns).alias("row"), F.col(id).alias("id"),
-                      F.xxhash64(text).alias("version"), F.col(text).alias("text"))
-    lines = own.select("id", "version", F.posexplode(F.split("text", "\n", -1)).alias("number", "text")) \
+    own = docs.select(F.struct(*docs.columns).alias("row"), F.col(id).alias("id"), F.xxhash64(text).alias("version"))
+    texts = own.withColumn("text", F.col("row").getField(text))
+    lines = texts.select("id", "version", F.posexplode(F.split("text", "\n", -1)).alias("number", "text")) \
         .where(F.length("text") >= min_chars).withColumn("line", F.xxhash64("text"))
     # A second hash keeps different lines apart; the first alone names a line in the near join.
     firsts = stage(lines.groupBy("line", F.xxhash64(F.lit(1), "text").alias("line2"))
-                   .agg(F.min(F.struct("id", "version", "number")).alias("at"))
+                   .agg(F.min(F.struct("id", "version", "number", *_shape("text"))).alias("at"))
                    .select("line", "at"), "first-lines")
     order = stage(firsts.groupBy("line").agg(F.min("at").alias("at")).orderBy("at")
-                  .select("line", F.monotonically_increasing_id().alias("place")), "line-order")
-    placed = stage(lines.select("line", "text").join(order, "line")
-                   .select(F.col("place").alias("line"), "text"), "placed-lines")
-    later = stage(order.join(counted(_later_lines(placed, edits)).withColumnRenamed("line", "place"),
-                             "place", "left_semi").select("line"), "later-lines")
-    kept = (firsts.join(counted(later), "line", "left_anti").select("at")
-            .unionByName(_first_runs(own, min_chars)).select("at.*")
+                  .select("line", F.monotonically_increasing_id().alias("place"), "at.words", "at.parity"), "line-order")
+    later = _later_lines(lines.select("line", "text"), order, edits)
+    kept = (firsts.join(counted(later, _BROADCAST_LINES), "line", "left_anti").select("at.id", "at.version", "at.number")
+            .unionByName(_first_runs(texts, min_chars).select("at.*"))
             .groupBy("id", "version").agg(F.collect_list("number").alias("numbers")))
 
     @F.pandas_udf("text string, n_lines int, n_removed int")
@@ -333,6 +348,6 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id",
 
     o, k = own.alias("o"), kept.alias("k")
     same = F.col("o.id").eqNullSafe(F.col("k.id")) & (F.col("o.version") == F.col("k.version"))
-    found = o.join(k, same, "left").select("row", rebuilt("o.text", "k.numbers").alias("new"))
+    found = o.join(k, same, "left").select("row", rebuilt(F.col("o.row").getField(text), "k.numbers").alias("new"))
     rest = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in ("n_lines", "n_removed", text)]
     return found.select(*rest, F.col("new.text").alias(text), "new.n_lines", "new.n_removed")
