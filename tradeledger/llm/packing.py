@@ -24,45 +24,103 @@ from tradeledger.llm.joins import counted
 from tradeledger.sources import stage
 
 _CACHED_CHARS = 3_000_000
+_WORDS_PER_TEXT = 200
 _IDS_PER_GROUP = 2_000_000
 
 
 class _Words(dict):
-    """Token ids by word. Words repeat so often that encoding each once saves most of the work."""
+    """Token ids by word. Words repeat so often that encoding each once saves most of the work. When there are too
+    many, those that were looked up again stay, and the others, which are mostly unique, go."""
 
     def __init__(self, tokenizer) -> None:
-        self.tokenizer, self.new, self.chars = tokenizer, [], 0
-        self.ids, self.ends = array("I"), array("q", [0])
+        self.tokenizer, self.chars = tokenizer, 0
+        self.ids, self.first, self.size, self.again = array("I"), array("q"), array("q"), bytearray()
+        self.new: list[str] = []
+        self.new_places = array("q")
+        self.joined = array("q")
+        # New words are encoded many at a time, with a token between them that no text is merged with.
+        added = tokenizer.get_added_tokens_decoder()
+        self.added = [token.content for token in added.values()]
+        self.mark, self.break_id = next(((token.content, id) for id, token in added.items() if token.special and not (
+            token.normalized or token.lstrip or token.rstrip or token.single_word)), (None, None))
+        # Signs that the tokenizer always takes off a word's end.
+        split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: [text]
+        self.signs = {sign for sign in ".,;:!?" if len(split("ab" + sign)) == 2 and len(split("Z" + sign)) == 2}
 
     def __missing__(self, word: str) -> int:
-        self[word] = place = len(self)
-        self.new.append(word)
+        if word[-1:] in self.signs and "a" <= word[-2:-1].lower() <= "z":
+            parts = self[word[:-1]], self[word[-1]]
+            self[word] = place = len(self)
+            self.joined.extend((place, *parts))
+        else:
+            self[word] = place = len(self)
+            self.new.append(word)
+            self.new_places.append(place)
         self.chars += len(word)
         return place
 
-    def forget(self) -> None:
+    def forget(self, most_chars: int) -> None:
+        """Drops the words that came only once, and all if the others have more than ``most_chars``."""
+        words = [word for word, again in zip(self, self.again) if again]
+        chars = sum(map(len, words))
+        if chars > most_chars:
+            words, chars = [], 0
+        ids, size = self._ids(np.array([self[word] for word in words], dtype=np.int64))
         self.clear()
-        self.__init__(self.tokenizer)
+        self.update(zip(words, range(len(words))))
+        self.chars, self.again = chars, bytearray(len(words))
+        self.ids = array("I", ids.tobytes())
+        self.first, self.size = array("q", (np.cumsum(size) - size).tobytes()), array("q", size.tobytes())
+
+    def _ids(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these words one after another, and how many each has."""
+        if not len(places):
+            return np.empty(0, np.uint32), np.empty(0, np.int64)
+        first, size = np.frombuffer(self.first, dtype=np.int64)[places], np.frombuffer(self.size, dtype=np.int64)[places]
+        within = np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)
+        return (np.frombuffer(self.ids, dtype=np.uint32)[within] if self.ids else np.empty(0, np.uint32)), size
+
+    def _store(self, places: np.ndarray, ids: np.ndarray, size: np.ndarray) -> None:
+        np.frombuffer(self.first, dtype=np.int64)[places] = len(self.ids) + np.cumsum(size) - size
+        np.frombuffer(self.size, dtype=np.int64)[places] = size
+        self.ids.frombytes(np.ascontiguousarray(ids, dtype=np.uint32).tobytes())
+
+    def _encode_new(self) -> None:
+        missing = bytes(8 * (len(self) - len(self.first)))
+        self.first.frombytes(missing)
+        self.size.frombytes(missing)
+        groups = [self.new[at:at + _WORDS_PER_TEXT] for at in range(0, len(self.new), _WORDS_PER_TEXT)]
+        places, done = np.array(self.new_places, dtype=np.int64), 0
+        for at in range(0, len(groups), 50):  # what the tokenizer returns takes far more room than the ids
+            part = groups[at:at + 50]
+            if self.mark is None or any(token in " ".join(words) for words in part for token in self.added):
+                part = [[word] for words in part for word in words]
+            texts = [words[0] if len(words) == 1 else self.mark.join(words) for words in part]
+            for words, found in zip(part, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                ids = np.array(found.ids, dtype=np.uint32)
+                breaks = np.flatnonzero(ids == self.break_id) if len(words) > 1 else np.empty(0, np.int64)
+                size = np.diff(np.concatenate([[-1], breaks, [len(ids)]])) - 1
+                self._store(places[done:done + len(words)], np.delete(ids, breaks), size)
+                done += len(words)
+        joined = np.array(self.joined, dtype=np.int64).reshape(-1, 3)
+        if len(joined):
+            ids, size = self._ids(joined[:, 1:].ravel())
+            self._store(joined[:, 0], ids, size.reshape(-1, 2).sum(axis=1))
+        self.new, self.new_places, self.joined = [], array("q"), array("q")
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         # The tokenizer never joins text across white space, so words can be encoded by themselves.
         if self.chars > _CACHED_CHARS:
-            self.forget()
+            self.forget(_CACHED_CHARS // 2)
+        known = len(self)
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
         places = [np.fromiter(map(self.__getitem__, w), dtype=np.int64, count=len(w)) for w in words]
-        for at in range(0, len(self.new), 5000):  # what the tokenizer returns takes far more room than the ids
-            for found in self.tokenizer.encode_batch_fast(self.new[at:at + 5000], add_special_tokens=False):
-                self.ids.extend(found.ids)
-                self.ends.append(len(self.ids))
-        self.new = []
-        ids = np.frombuffer(self.ids, dtype=np.uint32) if self.ids else np.empty(0, np.uint32)
-        ends = np.frombuffer(self.ends, dtype=np.int64)
-        out = []
+        self._encode_new()
+        self.again.extend(bytes(len(self) - known))
+        again = np.frombuffer(self.again, dtype=np.uint8)
         for p in places:
-            first, size = ends[p], ends[p + 1] - ends[p]
-            shift = first - (np.cumsum(size) - size)
-            out.append(ids[np.repeat(shift, size) + np.arange(size.sum())])
-        return out
+            again[p[p < known]] = 1
+        return [self._ids(p)[0] for p in places]
 
 
 @lru_cache(maxsize=1)
@@ -97,7 +155,7 @@ def tokenized(docs: DataFrame, tokenizer: str, text: str = "text", id: str = "do
                     rows += [(key, k, start, min(length, len(ids) - start), ids[start:start + length].tobytes())
                              for k, start in enumerate(range(0, len(ids), length))]
                 yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
-        words.forget()  # the process lives on and serves other stages
+        words.forget(_CACHED_CHARS // 4)  # the process lives on and serves other stages
 
     return docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInPandas(
         cut, f"id {kind}, piece int, start long, length long, ids binary")
