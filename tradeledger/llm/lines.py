@@ -13,7 +13,7 @@ line without pairing them with each other. Only the rest meets all earlier lines
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -200,6 +200,28 @@ def _alike(edits: int) -> Column:
             & (F.abs(F.col("a.words") - F.col("b.words")) <= F.greatest(F.lit(edits), most)))
 
 
+def _profile(texts: pd.Series) -> pd.DataFrame:
+    """Number of words, and their parity in 512 bits, which tells long lines apart as well."""
+    known, rows = _Hashes(), []
+    for text in texts:
+        hashes = np.array([known[word] for word in text.split()], dtype=np.uint64)
+        parity = np.bincount((hashes >> np.uint64(55)).astype(np.int64), minlength=512) & 1
+        rows.append((len(hashes), np.packbits(parity.astype(np.uint8)).tobytes()))
+    return pd.DataFrame(rows, columns=["words", "parities"])
+
+
+def _still_alike(edits: int) -> Callable[..., Column]:
+    """As ``_alike``, for two profiles."""
+    @F.pandas_udf("boolean")
+    def alike(a: pd.DataFrame, b: pd.DataFrame) -> pd.Series:
+        flipped = (np.frombuffer(b"".join(a["parities"]), np.uint64) ^ np.frombuffer(b"".join(b["parities"]), np.uint64))
+        words = np.minimum(a["words"], b["words"])
+        most = np.maximum(words > 2 * _SHORT_RUN, (words - _LONG_RUN) // (_LONG_RUN + 1))
+        return pd.Series(np.bitwise_count(flipped).reshape(-1, 8).sum(axis=1) <= np.maximum(3 * edits, 2 * most))
+
+    return alike
+
+
 def near(a: str, b: str, edits: int = 1) -> bool:
     """Whether two lines differ by at most ``edits`` characters, or by few words for their length."""
     if within(a, b, edits):
@@ -237,6 +259,12 @@ def _later_lines(lines: DataFrame, order: DataFrame, edits: int) -> DataFrame:
         sides = stage(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), f"{name}-sides")
         texts = stage(lines.join(counted(sides, _BROADCAST_LINES), "line", "left_semi").dropDuplicates(["line"]),
                       f"{name}-texts")
+        profile = F.pandas_udf(_profile, "words int, parities binary")
+        profiles = stage(texts.select("line", profile("text").alias("profile")), f"{name}-profiles")
+        one, other = (counted(profiles.select(F.col("line").alias(c), F.col("profile").alias(f"profile_{c}")))
+                      for c in "ab")
+        pairs = stage(pairs.join(one, "a").join(other, "b").where(_still_alike(edits)("profile_a", "profile_b"))
+                      .select("a", "b"), f"{name}-alike")
         a = texts.select(F.col("line").alias("a"), F.col("text").alias("text_a"))
         b = texts.select(F.col("line").alias("b"), F.col("text").alias("text_b"))
         # Few bytes can be many pairs, so they are dealt out again.
