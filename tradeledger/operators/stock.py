@@ -13,6 +13,7 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -198,7 +199,7 @@ def decide_deliveries(opening: DataFrame, moves: DataFrame, pending: DataFrame,
         state = state.unionByName(fixed.where("accepted").select("note", F.col("accepted").alias("v")))
     left = stage(moves.join(opening, "sku").join(state, "note"), "moves")
     undecided = left.where("v is null and is_submit").select("note").distinct().count()
-    verdicts = pending.select("note", F.lit(True).alias("accepted")).limit(0)
+    rounds = [pending.select("note", F.lit(True).alias("accepted")).limit(0)]
     while undecided:
         new = stage(_decide_some(left, order), "new-verdicts")
         decided = new.count()
@@ -206,12 +207,12 @@ def decide_deliveries(opening: DataFrame, moves: DataFrame, pending: DataFrame,
         if not decided:
             raise PostingDidNotConverge(f"{undecided} notes stay undecided")
         undecided -= decided
-        verdicts = stage(verdicts.unionByName(new), "verdicts")
+        rounds.append(new)
         if undecided:
             left = stage(_carry_forward(left, new, order), "moves")
     # A note without a move on a known item has nothing that could fail.
     accepted = F.col("reason").isNull() & F.coalesce(F.col("accepted"), F.lit(True))
-    return pending.join(verdicts, "note", "left").select(
+    return pending.join(reduce(DataFrame.unionByName, rounds), "note", "left").select(
         "note", "submit_event_id", accepted.alias("accepted"),
         F.coalesce("reason", F.when(~accepted, F.lit("negative_stock"))).alias("reason"))
 

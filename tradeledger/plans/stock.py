@@ -10,35 +10,42 @@ from pyspark.sql import functions as F
 from tradeledger.functions import blank, dec, is_true, non_empty, nz
 from tradeledger.operators import costs, documents, quality, stock
 from tradeledger.plans.common import Tables, output_dir
+from tradeledger.plans.items import append_history
 from tradeledger.schemas import STATUS_DOMAINS
 from tradeledger.settings import AS_OF_TS
-from tradeledger.sources import materialize, run_concurrently, write_documents, write_table
+from tradeledger.sources import materialize, run_concurrently, stage, write_documents, write_fitting, write_table
 
 
-def _counted(t: Tables, order=stock.EVENT_ORDER) -> DataFrame:
+def counted_notes(t: Tables, order=stock.EVENT_ORDER) -> DataFrame:
     return stock.counted_events(t.raw("delivery_event"), t.docs("delivery_note"), order)
 
 
 def stock_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signed stock movements per note line of every counted event."""
-    return stock.stock_movements(_counted(Tables(spark, tables_dir)))
+    return stock.stock_movements(counted_notes(Tables(spark, tables_dir)))
 
 
 def apply_stock_deltas(spark: SparkSession, tables_dir: str,
                        as_of_ts: dt.datetime = AS_OF_TS) -> DataFrame:
     """Every movement added to the opening stock of known items, with no rejection."""
     t = Tables(spark, tables_dir)
-    return stock.apply_stock_deltas(t.items, stock.stock_movements(_counted(t)), as_of_ts)
+    return stock.apply_stock_deltas(t.items, stock.stock_movements(counted_notes(t)), as_of_ts)
 
 
 def stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit trail of balances after every movement, flagging negative balances."""
     t = Tables(spark, tables_dir)
-    return stock.stock_ledger(t.items, stock.stock_movements(_counted(t)))
+    return stock.stock_ledger(t.items, stock.stock_movements(counted_notes(t)))
 
 
 def post(t: Tables, order=stock.EVENT_ORDER) -> stock.Posting:
-    return stock.post_deliveries(t.items, _counted(t, order), order=order)
+    return stock.post_deliveries(t.items, counted_notes(t, order), order=order)
+
+
+def posted(t: Tables, verdicts: str | None = None) -> DataFrame:
+    """The verdicts on all delivery notes: those in the folder ``verdicts``, where an earlier posting wrote them,
+    or else of a new posting."""
+    return t.spark.read.parquet(verdicts) if verdicts else stage(post(t).verdicts, "verdicts")
 
 
 def write_posting(t: Tables, posting: stock.Posting, out: str,
@@ -57,12 +64,11 @@ def write_posting(t: Tables, posting: stock.Posting, out: str,
         lambda: write_table(trail, f"{out}/stock_audit"))
     snapshot = (t.items.join(posting.balances.withColumnsRenamed(
         {"stock_physical": "__p", "stock_declared": "__d"}), "sku", "inner")
-        .withColumns({"stock_physical": F.col("__p").cast("decimal(18,6)"),
-                      "stock_declared": F.col("__d").cast("decimal(18,6)"),
+        .withColumns({"stock_physical": F.col("__p"), "stock_declared": F.col("__d"),
                       "modified": F.when(F.col("touched"), F.lit(as_of_ts).cast("timestamp_ntz"))
                       .otherwise(F.col("modified"))})
         .drop("__p", "__d", "touched"))
-    return write_documents(snapshot, out, "stock_item")
+    return write_fitting(snapshot, out, "stock_item")
 
 
 def delivery_posting(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -84,15 +90,16 @@ def stock_negative_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each item's stock would first fall below zero if every delivery were posted, to see
     which notes the rejection of whole notes stops."""
     t = Tables(spark, tables_dir)
-    return stock.negative_exposure(t.items, stock.stock_movements(_counted(t)))
+    return stock.negative_exposure(t.items, stock.stock_movements(counted_notes(t)))
 
 
-def sales_order_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sales_order_fulfilment(spark: SparkSession, tables_dir: str, verdicts: str | None = None) -> DataFrame:
     """Ordered against really delivered quantity per sales order and item. Only notes that were
-    accepted and not cancelled count as delivered; items delivered but never ordered show too."""
+    accepted and not cancelled count as delivered; items delivered but never ordered show too.
+    ``verdicts`` is the folder of verdicts that an earlier posting wrote."""
     t = Tables(spark, tables_dir)
     orders = t.docs("sales_order")
-    done = delivery_verdicts(spark, tables_dir).where("accepted AND NOT cancelled").select(F.col("note").alias("name"))
+    done = posted(t, verdicts).where("accepted AND NOT cancelled").select(F.col("note").alias("name"))
     none = F.lit(0).cast("decimal(18,6)")
     ordered = orders.select(F.col("name").alias("sales_order"), F.inline("lines")).select(
         "sales_order", "item", nz("quantity").alias("ordered"), none.alias("delivered"))
@@ -168,15 +175,16 @@ def delivery_note_intake(spark: SparkSession, tables_dir: str, out: str | None =
 
 
 def nightly_item_snapshot(spark: SparkSession, tables_dir: str, out: str | None = None,
-                          as_of_ts: dt.datetime = AS_OF_TS) -> DataFrame:
+                          as_of_ts: dt.datetime = AS_OF_TS, history: str | None = None) -> DataFrame:
     """Item master after the day: stock after accepted postings, costs after all
-    adjustments. Writes the snapshot, the price history rows and the note verdicts."""
+    adjustments. Writes the snapshot, the price history rows and the note verdicts. ``history`` is
+    the price_history folder of the night before, which is continued."""
     t = Tables(spark, tables_dir)
     out = output_dir(spark, "nightly_item_snapshot", out)
     posting = post(t)
     write_table(posting.verdicts, f"{out}/verdicts")
     adj = costs.counted_adjustments(t.raw("cost_adjustment"), t.items)
-    write_table(costs.price_history_rows(t.items, adj), f"{out}/price_history", mode="append")
+    append_history(t, adj, history, out)
     new_costs = costs.apply_cost_deltas(t.items, adj, as_of_ts)
     snapshot = (t.items.drop("stock_physical", "stock_declared", "cost_landed", "cost_declared",
                              "modified")
@@ -186,7 +194,7 @@ def nightly_item_snapshot(spark: SparkSession, tables_dir: str, out: str | None
                                                .cast("timestamp_ntz"))
                             .otherwise(F.col("modified")))
                 .drop("touched"))
-    written = write_documents(snapshot, out, "stock_item")
+    written = write_fitting(snapshot, out, "stock_item")
     return written.select("sku", dec("stock_physical").alias("stock_physical"),
                           dec("stock_declared").alias("stock_declared"),
                           dec(nz("cost_landed")).alias("cost_landed"),

@@ -8,13 +8,18 @@ with it first, so a column that changed type fails the job instead of turning in
 from __future__ import annotations
 
 import glob as _glob
+import logging
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeledger.schemas import SCHEMAS
+from tradeledger.sources.sinks import run_concurrently, stage
+
+log = logging.getLogger(__name__)
 
 
 class SchemaMismatch(ValueError):
@@ -37,10 +42,16 @@ def _shape(dtype: T.DataType) -> str:
 
 
 def check_schema_of(spark: SparkSession, path: str, schema: T.StructType, table: str) -> None:
-    found = spark.read.parquet(path).schema
-    if _shape(found) != _shape(schema):
-        raise SchemaMismatch(
-            f"{table} at {path} has schema {_shape(found)}, declared {_shape(schema)}")
+    """Fails if any part file of the table has other columns or types than ``schema`` declares."""
+    declared = _shape(schema)
+
+    def check(file: str) -> None:
+        found = _shape(spark.read.parquet(file).schema)
+        if found != declared:
+            raise SchemaMismatch(f"{table} at {file} has schema {found}, declared {declared}")
+
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    run_concurrently(*[lambda file=file: check(file) for file in (files if len(files) > 1 else [path])], workers=32)
 
 
 def read_table(spark: SparkSession, base: str, table: str, *, verify: bool = True) -> DataFrame:
@@ -52,10 +63,32 @@ def read_table(spark: SparkSession, base: str, table: str, *, verify: bool = Tru
     return spark.read.schema(schema).parquet(path)
 
 
+def _too_large(value: Column, declared: T.DataType) -> Column:
+    """Whether a number in ``value`` does not fit the declared type."""
+    if isinstance(declared, T.ArrayType):
+        return F.coalesce(F.exists(value, lambda entry: _too_large(entry, declared.elementType)), F.lit(False))
+    if isinstance(declared, T.StructType):
+        fields = [_too_large(value[f.name], f.dataType) for f in declared.fields]
+        return reduce(Column.__or__, fields)
+    if isinstance(declared, T.DecimalType):
+        return value.isNotNull() & value.try_cast(declared).isNull()
+    return F.lit(False)
+
+
+def oversized(df: DataFrame, table: str) -> Column:
+    """Whether a row holds a number that the document table has no room for."""
+    return reduce(Column.__or__, [_too_large(F.col(f.name), f.dataType) for f in SCHEMAS[table].fields
+                                  if df.schema[f.name].dataType != f.dataType], F.lit(False))
+
+
 def conformed(df: DataFrame, table: str) -> DataFrame:
-    """The declared columns of a document table with their declared types, without any others. A
-    number too large for its type becomes null."""
-    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])
+    """The declared columns of a document table with their declared types, without any others. A number too large
+    for its type fails the job."""
+    checked = F.when(oversized(df, table), F.raise_error(F.lit(f"a number does not fit the types of {table}")))
+    fields = SCHEMAS[table].fields
+    first = fields[0]
+    return df.select(F.coalesce(checked.cast(first.dataType), F.col(first.name).try_cast(first.dataType)).alias(first.name),
+                     *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields[1:]])
 
 
 def write_documents(df: DataFrame, base: str, table: str) -> DataFrame:
@@ -65,6 +98,19 @@ def write_documents(df: DataFrame, base: str, table: str) -> DataFrame:
     return df.sparkSession.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def write_fitting(df: DataFrame, base: str, table: str) -> DataFrame:
+    """As ``write_documents``, for computed numbers that may outgrow the table: such rows are left out and written
+    to ``{base}/oversized/{table}.parquet`` with their full numbers. Returns all rows as computed."""
+    rows = stage(df, table)
+    large = oversized(rows, table)
+    write_documents(rows.where(~large), base, table)
+    too_large = rows.where(large)
+    if not too_large.isEmpty():
+        log.warning("%s has rows with numbers that are too large to store", table)
+        too_large.write.parquet(f"{base}/oversized/{table}.parquet")
+    return rows
+
+
 def _stream_glob(path: str) -> str:
     # The file stream source needs a folder or a glob; a single file is read through a glob
     # that matches only itself.
