@@ -8,7 +8,7 @@ table stand below each other.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -116,13 +116,16 @@ class _Element:
     hidden: bool
     flow: _Flow
     number: int | None = None
-    rows: list[list[list[str]]] = field(default_factory=list)
+    rows: list[list[tuple[list[str], int]]] = field(default_factory=list)  # lines and columns of each cell
+    closed: bool = False
+    columns: int = 1
 
 
 class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [_Element("", False, _Flow())]
+        self.places: dict[str, list[int]] = {}  # where the open elements of each tag are
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)  # a browser takes <![if ...]> for a comment
@@ -136,7 +139,8 @@ class _Page(HTMLParser):
             self._close({"p"}, {"table", "td", "th", "li", "button"})
         top = self.open[-1]
         given = dict(attrs)
-        hidden = (top.hidden or tag in _HIDDEN or "hidden" in given
+        hidden = (top.hidden or tag in _HIDDEN or "hidden" in given or (top.closed and tag != "summary")
+                  or (tag == "dialog" and "open" not in given)
                   or bool(_INVISIBLE.search(given.get("style") or "")))
         if tag in _VOID:
             if not hidden and tag == "br" and isinstance(top.flow, _Preformatted):
@@ -147,14 +151,18 @@ class _Page(HTMLParser):
         if not hidden:
             self._break(tag, top.flow)
         own = hidden or tag in ("li", "td", "th", "table", "pre", "caption")
-        element = _Element(tag, hidden, _Preformatted() if tag == "pre" else _Flow() if own else top.flow)
+        element = _Element(tag, hidden, _Preformatted() if tag == "pre" else _Flow() if own else top.flow,
+                           closed=tag == "details" and "open" not in given)
         if tag == "ol":
             start = given.get("start") or ""
             element.number = int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1
+        elif tag in ("td", "th") and re.fullmatch("[0-9]{1,4}", given.get("colspan") or ""):
+            element.columns = min(max(int(given["colspan"] or 1), 1), 1000)
         elif tag == "tr":
-            table = self._table()
+            table = self._innermost("table")
             if table is not None and not hidden:
                 table.rows.append([])
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -168,7 +176,7 @@ class _Page(HTMLParser):
         if self.open[-1].tag == "head" and data.strip(" \t\n\f\r"):
             self._close({"head"}, set())
         top = self.open[-1]
-        if not top.hidden:
+        if not top.hidden and not top.closed:
             top.flow.write(data)
 
     def _break(self, tag: str, flow: _Flow) -> None:
@@ -179,18 +187,26 @@ class _Page(HTMLParser):
         elif tag in _BLOCKS:
             flow.end()
 
-    def _table(self) -> _Element | None:
-        return next((e for e in reversed(self.open) if e.tag == "table"), None)
+    def _place(self, tags: Iterable[str]) -> int:
+        """Where the innermost open element with one of these tags is, or 0."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def _innermost(self, *tags: str) -> _Element | None:
+        place = self._place(tags)
+        return self.open[place] if place else None
 
     def _close(self, tags: set[str], stop: set[str]) -> None:
-        """Closes the innermost open element with one of these tags, and all inside it."""
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in tags:
-                while len(self.open) > at:
-                    self._finish(self.open.pop())
-                return
-            if self.open[at].tag in stop:
-                return
+        """Closes the innermost open element with one of these tags, and all inside it, unless one of ``stop`` is
+        further inside."""
+        place = self._place(tags)
+        if place > self._place(stop):
+            while len(self.open) > place:
+                self._end_innermost()
+
+    def _end_innermost(self) -> None:
+        element = self.open.pop()
+        self.places[element.tag].pop()
+        self._finish(element)
 
     def _finish(self, element: _Element) -> None:
         if element.hidden:
@@ -199,7 +215,7 @@ class _Page(HTMLParser):
         if element.tag == "pre":
             around.add(element.flow.done())
         elif element.tag == "li":
-            lists = next((e for e in reversed(self.open) if e.tag in ("ol", "ul")), None)
+            lists = self._innermost("ol", "ul")
             mark = "- "
             if lists is not None and lists.number is not None:
                 mark = f"{lists.number}. "
@@ -207,34 +223,42 @@ class _Page(HTMLParser):
             lines = element.flow.done() or [""]
             around.add([(mark + lines[0]).rstrip(), *[" " * len(mark) * bool(x) + x for x in lines[1:]]])
         elif element.tag in ("td", "th", "caption"):
-            table = self._table()
+            table = self._innermost("table")
             if table is None or element.tag == "caption":
                 around.add(element.flow.done())
             else:
                 if not table.rows:
                     table.rows.append([])
-                table.rows[-1].append(element.flow.done())
+                table.rows[-1].append((element.flow.done(), element.columns))
         elif element.tag == "table":
             around.add([*element.flow.done(), *_aligned(element.rows)])
         self._break(element.tag, around)
 
     def text(self) -> str:
         while len(self.open) > 1:
-            self._finish(self.open.pop())
+            self._end_innermost()
         return "\n".join(self.open[0].flow.done())
 
 
-def _aligned(rows: list[list[list[str]]]) -> list[str]:
-    """The rows of a table with their cells in columns. Long cells do not widen a column."""
+def _aligned(rows: list[list[tuple[list[str], int]]]) -> list[str]:
+    """The rows of a table with their cells in columns. Long cells do not widen a column, nor do cells that
+    span several."""
     widths: list[int] = []
     for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], min(_WIDEST, max(map(len, cell), default=0)))
+        at = 0
+        for cell, columns in row:
+            widths += [0] * (at + columns - len(widths))
+            if columns == 1:
+                widths[at] = max(widths[at], min(_WIDEST, max(map(len, cell), default=0)))
+            at += columns
     lines = []
     for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            cells = [(cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
+        for k in range(max((len(cell) for cell, _ in row), default=0)):
+            cells, at = [], 0
+            for cell, columns in row:
+                width = sum(widths[at:at + columns]) + 2 * (columns - 1)
+                cells.append((cell[k] if k < len(cell) else "").ljust(width))
+                at += columns
             lines.append("  ".join(cells).rstrip())
     return lines
 
