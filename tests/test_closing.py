@@ -10,7 +10,7 @@ import pytest
 from tests.builders import D, event, item, note, write_tables
 from tests.builders import table as typed
 from tradeledger.operators.links import trace_versions
-from tradeledger.plans import closing, items, links, stock
+from tradeledger.plans import closing, customs, items, links, stock
 from tradeledger.sources import SchemaMismatch, conformed, read_table
 
 
@@ -132,6 +132,23 @@ def test_history_goes_on_in_the_next_night(spark, ledger, scratch):
     assert rows.count() == rows.select("sku", "idx").distinct().count() == 10
 
 
+def test_reconciled_gaps_are_the_next_input(spark, scratch):
+    def gap(name, qty, **more):
+        return {"name": name, "product": "A", "gap_qty": D(qty), "deadline": dt.date(2026, 1, int(name[1:])), **more}
+
+    folder = write_tables(spark, scratch + "/in", {
+        "customs_gap": [gap("g1", 5), gap("g2", 5), gap("g3", 4, status="Resolved", resolved_qty=D(4))],
+        "customs_declaration": [{"name": "d", "product": "A", "quantity": D(7), "date": dt.date(2025, 1, 1)},
+                                {"name": "e", "product": "B", "quantity": D(3), "date": dt.date(2025, 1, 1)}]})
+    first = customs.fifo_reconciliation(spark, folder, scratch + "/one").collect()
+    assert {(row["name"], row["resolved_qty"], row["status"]) for row in first} == {("g1", 5, "Resolved"), ("g2", 2, "Partial")}
+    gaps = {row["name"]: row["resolved_qty"] for row in read_table(spark, scratch + "/one", "customs_gap").collect()}
+    assert gaps == {"g1": 5, "g2": 2, "g3": 4}
+    assert [row["name"] for row in read_table(spark, scratch + "/one", "customs_declaration").collect()] == ["e"]
+    second = customs.fifo_reconciliation(spark, scratch + "/one", scratch + "/two").collect()
+    assert [(row["name"], row["resolved_qty"]) for row in second] == [("g2", 2)]
+
+
 @pytest.mark.parametrize("odd", ["select name, party_type from {t}", "select *, 1 as more from {t}",
                                  "select * except (phone), 1 as phone from {t}"])
 def test_every_part_file_must_have_the_declared_columns(spark, scratch, odd):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import item, table
 from tests.conftest import data_root
+from tradeledger.operators import ordered
 from tradeledger.plans import customs, dashboard, finance, items, quality, sales, stock
 from tradeledger.sources import SchemaMismatch, read_table
 
@@ -33,7 +34,9 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     (finance.cash_flow_report, "In(status"), (dashboard.shipment_modes, "In(status"),
     (customs.gap_aging_report, "EqualTo(status,Resolved)"), (customs.expiring_gaps, "LessThan(deadline"),
     (quality.duplicate_supplementary, "EqualTo(is_supplementary,true)")])
-def test_filters_reach_the_scan(spark, job, pushed):
+def test_filters_reach_the_scan(spark, monkeypatch, job, pushed):
+    # Without the stored table in between, the whole plan can be seen.
+    monkeypatch.setattr(ordered, "stage", lambda df, name: df)
     plan = job(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "PushedFilters" in line]
     assert scans and all(pushed in line for line in scans), scans

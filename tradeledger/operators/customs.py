@@ -120,6 +120,17 @@ def fifo_reconcile(gaps: DataFrame, allocations: DataFrame) -> DataFrame:
                          F.coalesce(F.col("__ref"), F.col("resolution_ref")).alias("resolution_ref"))
 
 
+def merge_reconciled(gaps: DataFrame, updated: DataFrame) -> DataFrame:
+    """The whole gap table ``gaps`` with the changes that :func:`fifo_reconcile` made to the open ones."""
+    changes = updated.select("name", F.col("resolved_qty").alias("__r"), F.col("status").alias("__s"),
+                             F.col("resolution_ref").alias("__ref"))
+    return (gaps.join(changes, "name", "left")
+            .withColumns({"resolved_qty": F.coalesce(F.col("__r").cast("decimal(18,6)"), F.col("resolved_qty")),
+                          "status": F.coalesce("__s", "status"),
+                          "resolution_ref": F.coalesce("__ref", "resolution_ref")})
+            .drop("__r", "__s", "__ref"))
+
+
 def remaining_declarations(decls: DataFrame, allocations: DataFrame) -> DataFrame:
     """Declarations with the quantity they still hold after the allocations."""
     used = allocations.groupBy(F.col("declaration").alias("name")).agg(

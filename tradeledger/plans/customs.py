@@ -51,15 +51,17 @@ def fifo_allocations(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_O
 def fifo_reconciliation(spark: SparkSession, tables_dir: str, out: str | None = None,
                         as_of: dt.date = AS_OF, settings: Settings = DEFAULT_SETTINGS
                         ) -> DataFrame:
-    """Reconciles open gaps with declarations; writes allocations, updated gaps and the
-    declaration quantity left for later runs. Returns the updated open gaps."""
+    """Reconciles open gaps with declarations; writes allocations, the gap table with its
+    changes and the declaration quantity left, both as input for the next run. Returns the updated open gaps."""
     t = Tables(spark, tables_dir)
     out = output_dir(spark, "fifo_reconciliation", out)
     alloc, updated, positive = _reconcile(t.docs("customs_gap", customs.unresolved()), t.docs("customs_declaration"),
                                           as_of, settings.default_gap_deadline_days)
     write_table(alloc.drop("decl_rank"), f"{out}/allocations")
-    write_table(customs.remaining_declarations(positive, alloc), f"{out}/customs_declaration")
-    return materialize(updated, f"{out}/customs_gap")
+    write_documents(customs.remaining_declarations(positive, alloc), out, "customs_declaration")
+    updated = materialize(updated, f"{out}/changes")
+    write_documents(customs.merge_reconciled(t.docs("customs_gap"), updated), out, "customs_gap")
+    return updated
 
 
 def fifo_ready_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,13 +95,5 @@ def customs_compliance_run(spark: SparkSession, tables_dir: str, out: str | None
     alloc, updated, _ = _reconcile(prepared, t.docs("customs_declaration"), as_of,
                                    settings.default_gap_deadline_days)
     write_table(alloc.drop("decl_rank"), f"{out}/allocations")
-    changes = updated.select("name", F.col("resolved_qty").alias("__r"),
-                             F.col("status").alias("__s"), F.col("resolution_ref").alias("__ref"))
-    gaps = (prepared.join(changes, "name", "left")
-            .withColumns({"resolved_qty": F.coalesce(F.col("__r").cast("decimal(18,6)"),
-                                                     F.col("resolved_qty")),
-                          "status": F.coalesce("__s", "status"),
-                          "resolution_ref": F.coalesce("__ref", "resolution_ref")})
-            .drop("__r", "__s", "__ref"))
-    gaps = materialize(gaps, f"{out}/customs_gap")
+    gaps = materialize(customs.merge_reconciled(prepared, updated), f"{out}/customs_gap")
     return materialize(customs.gap_aging(gaps, as_of), f"{out}/gap_aging")
