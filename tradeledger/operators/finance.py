@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeledger.functions import dec, is_true, thb_value
@@ -94,3 +94,31 @@ def cash_flow_report(invoices: DataFrame, as_of: dt.date, terms_days: int = 30,
     total = inv.agg(*amounts).select(F.lit(None).cast("date").alias("due_date"), "*", F.lit(True).alias("is_total"))
     return days.unionByName(total).select(
         "due_date", "receivable", "payable", dec(F.col("receivable") - F.col("payable")).alias("net"), "is_total")
+
+
+def party_statements(invoices: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Account statement of every party for each month from ``first`` to ``last``, also without activity.
+
+    ``invoices``: party_type, party, value, invoice_date, settled (null while owed). What happened before ``first``
+    is part of the first opening, what comes after ``last`` is ignored. Everything is added up by month before the
+    balances run along a party's months, so a party with many invoices is no larger than any other.
+    """
+    before = F.add_months(F.lit(first), -1)
+    party, zero = ["party_type", "party"], F.lit(0).cast("decimal(38,6)")
+
+    def entries(day: str, invoiced: Column, paid: Column) -> DataFrame:
+        month = F.greatest(F.trunc(day, "month"), before)
+        return invoices.where(F.trunc(day, "month") <= F.lit(last)).groupBy(*party, month.alias("month")).agg(
+            F.sum(invoiced).alias("invoiced"), F.sum(paid).alias("paid"))
+
+    invoiced = entries("invoice_date", F.col("value"), zero)
+    calendar = invoiced.select(*party).distinct().select(
+        *party, F.explode(F.sequence(before, F.lit(last), F.expr("interval 1 month"))).alias("month"),
+        zero.alias("invoiced"), zero.alias("paid"))
+    months = invoiced.unionByName(entries("settled", zero, F.col("value"))).unionByName(calendar).groupBy(
+        *party, "month").agg(dec(F.sum("invoiced")).alias("invoiced"), dec(F.sum("paid")).alias("paid"))
+    so_far = Window.partitionBy(*party).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    closing = dec(F.sum(F.col("invoiced") - F.col("paid")).over(so_far))
+    return months.withColumn("closing", closing).where(F.col("month") >= F.lit(first)).select(
+        *party, "month", dec(F.col("closing") - F.col("invoiced") + F.col("paid")).alias("opening"),
+        "invoiced", "paid", "closing")

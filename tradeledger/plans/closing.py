@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradeledger.functions import dec, is_true, nz
 from tradeledger.operators import costs, months, stock
 from tradeledger.plans.common import Tables, output_dir
-from tradeledger.plans.stock import counted_notes, posted
+from tradeledger.plans.stock import counted_notes, departures, posted
 from tradeledger.sources import run_concurrently, stage, write_documents, write_table
 
 
@@ -19,9 +19,7 @@ def cost_of_goods_delivered(spark: SparkSession, tables_dir: str, verdicts: str
     Lent goods have rows of their own. ``verdicts`` is the folder of verdicts that an earlier posting wrote; without
     it the deliveries are posted first."""
     t = Tables(spark, tables_dir)
-    done = posted(t, verdicts).where("accepted AND NOT cancelled").select("note", F.col("submit_event_id").alias("event_id"))
-    left = t.raw("delivery_event").dropDuplicates(["event_id"]).join(done, ["event_id", "note"]).select(
-        F.col("note").alias("name"), F.col("event_ts").alias("ts"))
+    left = departures(t, posted(t, verdicts))
     lines = t.docs("delivery_note").join(left, "name").select("name", "customer", "is_lending", "ts", F.inline("lines"))
     costed = costs.costs_at(t.items, costs.counted_adjustments(t.raw("cost_adjustment"), t.items), lines)
 

@@ -101,3 +101,23 @@ def cash_flow_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_
     both = ap.crossJoin(duty)
     return both.select("ap_due", "duty_est",
                        dec(F.col("ap_due") + F.col("duty_est")).alias("net_requirement"))
+
+
+def party_balances(spark: SparkSession, tables_dir: str, out: str | None = None, first: dt.date = dt.date(2024, 1, 1),
+                   last: dt.date = dt.date(2025, 12, 1), settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Monthly account statement of every customer and supplier in THB. A paid invoice is settled in full on its
+    payment date, but not before its own date; any other stays owed. Invoices without an exchange rate or a date
+    have no place in a statement and are written to ``{out}/unplaced_invoices``."""
+    t = Tables(spark, tables_dir)
+    out = output_dir(spark, "party_balances", out)
+    owed = t.docs("invoice", F.col("type").isin("AR", "AP") & (F.col("docstatus") != 2)
+                  & (finance.is_open() | (F.col("status") == "Paid")))
+    valued = finance.with_thb(owed, settings)
+    lost = F.col("thb").isNull() | F.col("invoice_date").isNull()
+    write_table(valued.where(lost).withColumn("reason", F.when(F.col("thb").isNull(), "no_rate").otherwise("no_date"))
+                .drop("thb"), f"{out}/unplaced_invoices")
+    placed = valued.where(~lost).select(
+        F.when(F.col("type") == "AR", "Customer").otherwise("Supplier").alias("party_type"),
+        F.col("entity").alias("party"), dec("thb").alias("value"), "invoice_date",
+        F.when(F.col("status") == "Paid", F.greatest("payment_date", "invoice_date")).alias("settled"))
+    return finance.party_statements(placed, first, last)

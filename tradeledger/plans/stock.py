@@ -48,6 +48,19 @@ def posted(t: Tables, verdicts: str | None = None) -> DataFrame:
     return t.spark.read.parquet(verdicts) if verdicts else stage(post(t).verdicts, "verdicts")
 
 
+def final_stock(t: Tables, verdicts: DataFrame) -> DataFrame:
+    """sku, stock_physical and stock_declared of every known item after a posting with these verdicts."""
+    accepted = counted_notes(t).join(verdicts.where("accepted").select("note"), "note", "left_semi")
+    return stock.apply_stock_deltas(t.items, stock.stock_movements(accepted), AS_OF_TS).drop("modified")
+
+
+def departures(t: Tables, verdicts: DataFrame) -> DataFrame:
+    """name and ts of every note that left and did not come back: when its submit happened."""
+    done = verdicts.where("accepted AND NOT cancelled").select("note", F.col("submit_event_id").alias("event_id"))
+    return t.raw("delivery_event").dropDuplicates(["event_id"]).join(done, ["event_id", "note"]).select(
+        F.col("note").alias("name"), F.col("event_ts").alias("ts"))
+
+
 def write_posting(t: Tables, posting: stock.Posting, out: str,
                   as_of_ts: dt.datetime = AS_OF_TS) -> DataFrame:
     """Writes verdicts, quarantined notes, the audit trail and the item snapshot; returns
@@ -93,13 +106,11 @@ def stock_negative_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.negative_exposure(t.items, stock.stock_movements(counted_notes(t)))
 
 
-def sales_order_fulfilment(spark: SparkSession, tables_dir: str, verdicts: str | None = None) -> DataFrame:
-    """Ordered against really delivered quantity per sales order and item. Only notes that were
-    accepted and not cancelled count as delivered; items delivered but never ordered show too.
-    ``verdicts`` is the folder of verdicts that an earlier posting wrote."""
-    t = Tables(spark, tables_dir)
+def fulfilment(t: Tables, verdicts: DataFrame) -> DataFrame:
+    """Ordered, delivered and open quantity per sales order and item, with the order's customer, status and
+    docstatus."""
     orders = t.docs("sales_order")
-    done = posted(t, verdicts).where("accepted AND NOT cancelled").select(F.col("note").alias("name"))
+    done = verdicts.where("accepted AND NOT cancelled").select(F.col("note").alias("name"))
     none = F.lit(0).cast("decimal(18,6)")
     ordered = orders.select(F.col("name").alias("sales_order"), F.inline("lines")).select(
         "sales_order", "item", nz("quantity").alias("ordered"), none.alias("delivered"))
@@ -108,10 +119,18 @@ def sales_order_fulfilment(spark: SparkSession, tables_dir: str, verdicts: str |
                  .select("sales_order", "item", none.alias("ordered"), nz("quantity").alias("delivered")))
     sums = ordered.unionByName(delivered).where(non_empty("item")).groupBy("sales_order", "item").agg(
         dec(F.sum("ordered")).alias("ordered_qty"), dec(F.sum("delivered")).alias("delivered_qty"))
-    heads = orders.select(F.col("name").alias("sales_order"), "customer", "status")
+    heads = orders.select(F.col("name").alias("sales_order"), "customer", "status", "docstatus")
     return sums.join(heads, "sales_order").select(
         "sales_order", "customer", "status", "item", "ordered_qty", "delivered_qty",
-        dec(F.col("ordered_qty") - F.col("delivered_qty")).alias("open_qty"))
+        dec(F.col("ordered_qty") - F.col("delivered_qty")).alias("open_qty"), "docstatus")
+
+
+def sales_order_fulfilment(spark: SparkSession, tables_dir: str, verdicts: str | None = None) -> DataFrame:
+    """Ordered against really delivered quantity per sales order and item. Only notes that were
+    accepted and not cancelled count as delivered; items delivered but never ordered show too.
+    ``verdicts`` is the folder of verdicts that an earlier posting wrote."""
+    t = Tables(spark, tables_dir)
+    return fulfilment(t, posted(t, verdicts)).drop("docstatus")
 
 
 def check_delivery_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
