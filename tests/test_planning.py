@@ -6,9 +6,10 @@ import datetime as dt
 
 import pytest
 
-from tests.builders import D, event, item, note, write_tables
+from tests.builders import D, event, item, note, table, write_tables
 from tests.conftest import data_root
 from tradeledger.operators.access import RESTRICTED_COLUMNS
+from tradeledger.operators.catalog import known_items, known_values
 from tradeledger.plans import dashboard, finance, items, planning, roles, stock
 from tradeledger.sources import read_table
 
@@ -94,8 +95,8 @@ def test_statuses_are_brought_up_to_date_once(spark, business, scratch):
     assert found == {"Q1": ("Sent", "Expired"), "S1": (None, "Processing"), "S2": ("Processing", "Completed"),
                      "S3": ("Confirmed", "Completed"), "P2": ("Shipped", "Received"), "I1": ("Unpaid", "Overdue"),
                      "I3": ("Partial", "Overdue")}
-    for table in ("stock_item", "delivery_note", "delivery_event"):
-        read_table(spark, business, table).write.parquet(f"{scratch}/out/{table}.parquet")
+    for name in ("stock_item", "delivery_note", "delivery_event"):
+        read_table(spark, business, name).write.parquet(f"{scratch}/out/{name}.parquet")
     assert read_table(spark, scratch + "/out", "quotation").count() == 4
     assert planning.document_status_refresh(spark, scratch + "/out", scratch + "/next").count() == 0
 
@@ -161,3 +162,21 @@ def test_dashboards_by_role(spark, scratch):
     assert found["Warehouse", "inventory"][2] == summary["phys_qty"]
     flow = finance.cash_flow_summary(spark, folder).first()
     assert found["Admin", "cash_flow"][2] == flow["net_requirement"]
+
+
+def test_items_that_differ_only_in_where_a_null_is_are_ambiguous(spark):
+    def priced(amount, rate):
+        return [{"idx": 1, "foreign_amount": D(amount), "exchange_rate": D(rate)}]
+
+    rows = table(spark, "stock_item", [
+        item("A", 5, None), item("A", None, 5), item("B", 1), item("B", 1), item(""), item(None),
+        item("C", price_history=priced(5, None)), item("C", price_history=priced(None, 5)), item("D", price_history=[])])
+    assert {row["sku"] for row in known_values(rows, "item_name").collect()} == {"B", "D"} == {
+        row["sku"] for row in known_items(rows).collect()}
+
+
+def test_filters_of_tasks_reach_the_scans(spark):
+    plan = dashboard.todo_counts(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "PushedFilters" in line]
+    for pushed in ("EqualTo(type,AP)", "EqualTo(is_provisional,true)", "EqualTo(is_supplementary,true)"):
+        assert any(pushed in line for line in scans), scans

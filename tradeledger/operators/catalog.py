@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tradeledger.functions import non_empty
 
@@ -24,3 +25,15 @@ def known_items(items: DataFrame) -> DataFrame:
                .groupBy("sku")
                .agg(F.min(F.struct(*cols)).alias("lo"), F.max(F.struct(*cols)).alias("hi")))
     return per_sku.where(F.col("lo") == F.col("hi")).select("lo.*")
+
+
+def known_values(items: DataFrame, *columns: str) -> DataFrame:
+    """As ``known_items``, but only sku and ``columns``. Rows are told apart by a hash of all their columns, so wide
+    rows with their price history are not shuffled."""
+    # A hash skips nulls, so where they are is hashed as well; the text of nested values shows it.
+    parts = [part for f in items.schema for part in (
+        F.col(f.name).isNull(), F.col(f.name).cast("string") if isinstance(f.dataType, ArrayType) else F.col(f.name))]
+    row = F.xxhash64(*parts)
+    per_sku = items.where(non_empty("sku")).groupBy("sku").agg(
+        F.min(F.struct(*columns)).alias("values"), F.min(row).alias("lo"), F.max(row).alias("hi"))
+    return per_sku.where(F.col("lo") == F.col("hi")).select("sku", "values.*")

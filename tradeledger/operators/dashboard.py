@@ -146,13 +146,9 @@ def todo_counts(invoices: DataFrame, pos: DataFrame, shipments: DataFrame, gaps:
 
     tasks = []
     if role in ("Admin", "Finance"):
-        tasks.append(count_of(invoices, (F.col("type") == "AP") & is_true("is_provisional")
-                              & F.coalesce(F.col("status") != "Paid", F.lit(True)),
-                              "provisional_invoices", "high"))
+        tasks.append(count_of(invoices, awaits_final_invoice(), "provisional_invoices", "high"))
     if role in ("Admin", "Procurement"):
-        tasks.append(count_of(pos, is_true("is_supplementary")
-                              & F.coalesce(F.col("status") == "Draft", F.lit(True)),
-                              "draft_supplementary_pos", "high"))
+        tasks.append(count_of(pos, draft_supplementary(), "draft_supplementary_pos", "high"))
     if role in ("Admin", "Finance", "Procurement"):
         tasks.append(fifo_ready_count(gaps, decls).select(
             F.lit("fifo_ready").alias("task"), F.col("ready").alias("count"),
@@ -166,6 +162,14 @@ def todo_counts(invoices: DataFrame, pos: DataFrame, shipments: DataFrame, gaps:
     return out.where(F.col("count") > 0)
 
 
+def awaits_final_invoice() -> Column:
+    return (F.col("type") == "AP") & F.col("is_provisional") & (F.col("status").isNull() | (F.col("status") != "Paid"))
+
+
+def draft_supplementary() -> Column:
+    return F.col("is_supplementary") & (F.col("status").isNull() | (F.col("status") == "Draft"))
+
+
 def on_the_way() -> Column:
     return F.col("status").isin("In Transit", "Arrived at Port")
 

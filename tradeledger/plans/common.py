@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tradeledger.operators.catalog import known_items
+from tradeledger.operators.catalog import known_items, known_values
 from tradeledger.sources import once, read_table, run_dir, stage
 
 
@@ -40,6 +40,10 @@ class Tables:
         expensive part."""
         return stage(known_items(self.raw("stock_item")), "known_items")
 
+    def item_values(self, *columns: str) -> DataFrame:
+        """sku and ``columns`` of known items, not stored in between: for jobs that read them once."""
+        return known_values(self.raw("stock_item"), *columns)
+
 
 def output_dir(spark: SparkSession, job: str, out: str | None) -> str:
     return out if out else run_dir(spark, job)

@@ -22,13 +22,15 @@ def inventory_summary(spark: SparkSession, tables_dir: str, role: str = "Admin")
 
 
 def dual_track_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.dual_track_report(Tables(spark, tables_dir).items)
+    return dashboard.dual_track_report(Tables(spark, tables_dir).item_values(
+        "item_name", "stock_physical", "stock_declared", "cost_landed", "cost_declared"))
 
 
 def critical_risk_count(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
                         role: str = "Admin") -> DataFrame:
     t = Tables(spark, tables_dir)
-    return dashboard.critical_risk_count(t.docs("customs_gap", customs.near_expiry(as_of)), t.items, as_of, role)
+    return dashboard.critical_risk_count(t.docs("customs_gap", customs.near_expiry(as_of)),
+                                         t.item_values("cost_landed", "cost_declared", "item_name"), as_of, role)
 
 
 def po_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +43,9 @@ def shipment_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def todo_counts(spark: SparkSession, tables_dir: str, role: str = "Admin") -> DataFrame:
     t = Tables(spark, tables_dir)
-    return dashboard.todo_counts(t.docs("invoice"), t.docs("purchase_order"), t.docs("shipment", dashboard.on_the_way()),
+    return dashboard.todo_counts(t.docs("invoice", dashboard.awaits_final_invoice()),
+                                 t.docs("purchase_order", dashboard.draft_supplementary()),
+                                 t.docs("shipment", dashboard.on_the_way()),
                                  t.docs("customs_gap", customs.unresolved()), t.docs("customs_declaration"), role)
 
 

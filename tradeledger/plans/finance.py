@@ -97,7 +97,8 @@ def cash_flow_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_
     """ap_due, duty_est and their sum for the next 30 days."""
     t = Tables(spark, tables_dir)
     ap = finance.ap_due(t.docs("invoice", finance.is_open()), as_of, terms_days, settings)
-    duty = duty_estimate(t.docs("customs_gap", customs.unresolved()), t.items, as_of, duty_rate)
+    duty = duty_estimate(t.docs("customs_gap", customs.unresolved()), t.item_values("cost_declared"), as_of,
+                         duty_rate)
     both = ap.crossJoin(duty)
     return both.select("ap_due", "duty_est",
                        dec(F.col("ap_due") + F.col("duty_est")).alias("net_requirement"))
