@@ -71,6 +71,25 @@ def test_accepted_notes_never_overdraw(spark):
     assert ledger.where("negative").count() == 0
 
 
+def test_long_chains_over_two_items_take_few_steps(spark, monkeypatch):
+    """Every second note asks for more than is left of both items, the others for half of it."""
+    left, notes, want = 2 ** 12, [], []
+    for i in range(10):
+        notes += [note(f"N{2 * i:02d}", [("A", left // 2), ("B", left // 2)]),
+                  note(f"N{2 * i + 1:02d}", [("A", left // 2 + 1), ("B", left // 2 + 1)])]
+        want += [(f"N{2 * i:02d}", True), (f"N{2 * i + 1:02d}", False)]
+        left //= 2
+    steps, stage = [], stock.stage
+    monkeypatch.setattr(stock, "stage", lambda df, name: steps.append(name) or stage(df, name))
+    posting = stock.post_deliveries(
+        known_items(table(spark, "stock_item", [item("A", 2 ** 12, 2 ** 12), item("B", 2 ** 12, 2 ** 12)])),
+        stock.counted_events(table(spark, "delivery_event", [event(i, n["name"], "submit", i, i)
+                                                             for i, n in enumerate(notes)]),
+                             table(spark, "delivery_note", notes)))
+    assert sorted((r["note"], r["accepted"]) for r in posting.verdicts.collect()) == want
+    assert len(steps) <= 15
+
+
 def test_result_does_not_depend_on_partitioning(spark):
     items, notes, events = scenario(3)
     known, nt, ev = frames(spark, items, notes, events)

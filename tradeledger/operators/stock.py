@@ -13,7 +13,6 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -142,10 +141,6 @@ def negative_exposure(items: DataFrame, movements: DataFrame) -> DataFrame:
 # Whole-note posting
 
 
-class PostingDidNotConverge(RuntimeError):
-    """A posting round decided nothing; no partial answer is returned."""
-
-
 def note_moves(counted: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """One row per (counted event, item): note, sku, is_submit, the order columns and the
     signed deltas summed over the event's lines of that item."""
@@ -189,158 +184,119 @@ def decide_deliveries(opening: DataFrame, moves: DataFrame, pending: DataFrame,
     the notes to decide, with their static reason; ``fixed`` (note, accepted) notes decided
     earlier whose cancels may appear in ``moves``.
 
-    Every round decides some notes for good (:func:`_decide_some`), among them always the
-    earliest. What they settle moves into the opening balances, and items that no undecided note
-    needs leave, so later rounds read less. Returns note, submit_event_id, accepted, reason.
+    Every item walks through its own moves and refuses the notes that would overdraw it. It leaves out
+    notes that other items refuse, as far as those are known. Items for which that changed walk again,
+    until nothing changes. An answer depends on earlier moves only, so after every round at least one
+    more note has its final answer, and the last answers are those of posting one note at a time. Few
+    items walk more than three times. Returns note, submit_event_id, accepted, reason.
     """
-    state = pending.where(F.col("reason").isNull()).select(
-        "note", F.lit(None).cast("boolean").alias("v"))
+    # Numbers stand for notes and items below, since the moves are shuffled several times.
+    pending = stage(pending.withColumn("note_no", F.monotonically_increasing_id()), "pending")
+    opening = stage(opening.withColumn("item_no", F.monotonically_increasing_id()), "opening")
+    state = pending.where(F.col("reason").isNull()).select("note", "note_no", F.lit(False).alias("settled"))
     if fixed is not None:
-        state = state.unionByName(fixed.where("accepted").select("note", F.col("accepted").alias("v")))
-    left = stage(moves.join(opening, "sku").join(state, "note"), "moves")
-    undecided = left.where("v is null and is_submit").select("note").distinct().count()
-    rounds = [pending.select("note", F.lit(True).alias("accepted")).limit(0)]
-    while undecided:
-        new = stage(_decide_some(left, order), "new-verdicts")
-        decided = new.count()
-        log.info("delivery posting decided %d of %d notes", decided, undecided)
-        if not decided:
-            raise PostingDidNotConverge(f"{undecided} notes stay undecided")
-        undecided -= decided
-        rounds.append(new)
-        if undecided:
-            left = stage(_carry_forward(left, new, order), "moves")
+        state = state.unionByName(fixed.where("accepted").select(
+            "note", F.lit(-1).cast("long").alias("note_no"), F.lit(True).alias("settled")))
+    returned = moves.where(~F.col("is_submit")).select("note", F.lit(True).alias("cancelled")).distinct()
+    moves = stage(moves.join(opening, "sku").join(state.join(returned, "note", "left"), "note").select(
+        "item_no", "note_no", "is_submit", *order, *[_micro(c).alias(c) for c in ("dp", "dd", "p0", "d0")],
+        "settled", F.coalesce("cancelled", F.lit(False)).alias("cancelled")), "moves")
+    n_items = opening.count()
+    refusals = stage(_refusals(moves.withColumn("refused", F.lit(False)), order), "refusals")
+    refused = stage(_refused_notes(refusals), "refused-notes")
+    changed = refused.select("note_no", F.col("refused_by").alias("now"), F.lit(None).cast("long").alias("before"))
+    while True:
+        again = stage(_affected_items(moves, changed), "affected-items")
+        n_again = again.count()
+        log.info("delivery posting: %d of %d items walk again", n_again, n_items)
+        if not n_again:
+            break
+        walking, kept = moves, None
+        if 2 * n_again < n_items:
+            walking, kept = moves.join(again, "item_no", "left_semi"), refusals.join(again, "item_no", "left_anti")
+        found = _refusals(walking.join(refused, "note_no", "left").withColumn(
+            "refused", _elsewhere("refused_by")).drop("refused_by"), order)
+        refusals = stage(found if kept is None else found.unionByName(kept), "refusals")
+        before, refused = refused, stage(_refused_notes(refusals), "refused-notes")
+        changed = stage(refused.withColumnRenamed("refused_by", "now").join(
+            before.withColumnRenamed("refused_by", "before"), "note_no", "full")
+            .where(~F.col("now").eqNullSafe(F.col("before"))), "changed-notes")
     # A note without a move on a known item has nothing that could fail.
-    accepted = F.col("reason").isNull() & F.coalesce(F.col("accepted"), F.lit(True))
-    return pending.join(reduce(DataFrame.unionByName, rounds), "note", "left").select(
+    accepted = F.col("reason").isNull() & F.col("refused_by").isNull()
+    return pending.join(refused, "note_no", "left").select(
         "note", "submit_event_id", accepted.alias("accepted"),
         F.coalesce("reason", F.when(~accepted, F.lit("negative_stock"))).alias("reason"))
 
 
-def _decide_some(moves: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The notes (note, accepted) that can be decided from what is known.
+#: Stands for the item in ``refused_by`` if several refuse a note.
+_SEVERAL = -1
 
-    ``moves`` are those of accepted (v is true) and undecided notes (v is null). Per item, a note
-    has a *low* balance before its submit (earlier accepted moves plus every earlier undecided
-    submit, ignoring undecided cancels) and a *high* balance (earlier accepted moves only). The
-    true balance lies between them. A note that fits all its low balances is accepted; one that
-    overdraws a high balance is rejected. Notes that wait on one item only are decided by walking
-    through that item's moves (:func:`_chain_scan`).
-    """
-    accepted = F.coalesce(F.col("v"), F.lit(False))
-    expected = accepted | F.col("is_submit")
-    zero = F.lit(0).cast(DEC_WIDE)
-    sums = running_sums(
-        moves, ["sku"], list(order), F.to_date(F.col(order[0])),
-        {"__lp": F.when(expected, F.col("dp")).otherwise(zero),
-         "__ld": F.when(expected, F.col("dd")).otherwise(zero),
-         "__hp": F.when(accepted, F.col("dp")).otherwise(zero),
-         "__hd": F.when(accepted, F.col("dd")).otherwise(zero)},
-        inclusive=False)
-    fits = ((F.col("p0") + F.col("__lp") + F.col("dp") >= 0)
-            & (F.col("d0") + F.col("__ld") + F.col("dd") >= 0))
-    fails = ((F.col("p0") + F.col("__hp") + F.col("dp") < 0)
-             | (F.col("d0") + F.col("__hd") + F.col("dd") < 0))
-    waiting = stage(sums.where(F.col("v").isNull()).withColumns({
-        "__unfit": F.col("is_submit") & ~fits, "__fails": F.col("is_submit") & fails}), "undecided")
-    per_note = waiting.groupBy("note").agg(
-        F.bool_or("__fails").alias("__fail"), F.count_if("__unfit").alias("__n_unfit"),
-        F.max(F.when(F.col("__unfit"), F.col("sku"))).alias("__unfit_sku"),
-        F.bool_or(~F.col("is_submit")).alias("__cancelled"))
-    walked = _chain_scan(waiting, per_note, order)
-    verdict = (F.when(F.col("__fail"), F.lit(False)).when(F.col("__n_unfit") == 0, F.lit(True))
-               .otherwise(F.col("__scan")))
-    return (per_note.join(walked, "note", "left").select("note", verdict.alias("accepted"))
-            .where(F.col("accepted").isNotNull()))
-
-
-def _carry_forward(moves: DataFrame, verdicts: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The moves that later rounds need, with opening balances that hold all accepted moves before
-    the item's first undecided one."""
-    known = moves.join(verdicts, "note", "left").withColumn("v", F.coalesce("v", "accepted")) \
-        .drop("accepted").where(F.coalesce(F.col("v"), F.lit(True)))
-    known = stage(known, "known-moves")
-    first = known.where(F.col("v").isNull()).groupBy("sku").agg(F.min(_key(order)).alias("__first"))
-    needed = known.join(first, "sku").withColumn("__past", _key(order) < F.col("__first")).drop("__first")
-    past = needed.where("__past").groupBy("sku").agg(F.sum("dp").alias("__dp"), F.sum("dd").alias("__dd"))
-    return needed.where("not __past").drop("__past").join(past, "sku", "left").withColumns({
-        "p0": dec(F.col("p0") + nz("__dp")), "d0": dec(F.col("d0") + nz("__dd"))}).drop("__dp", "__dd")
-
-
-def _micro(c: str | Column) -> Column:
+
+def _refused_notes(refusals: DataFrame) -> DataFrame:
+    """note_no and refused_by: the one item that refuses the note, or ``_SEVERAL``."""
+    return refusals.groupBy("note_no").agg(F.when(F.min("item_no") == F.max("item_no"), F.min("item_no"))
+                                           .otherwise(F.lit(_SEVERAL)).alias("refused_by"))
+
+
+def _elsewhere(refused_by: str) -> Column:
+    """Whether an item other than the row's own refuses the note."""
+    return F.coalesce(F.col(refused_by) != F.col("item_no"), F.lit(False))
+
+
+def _affected_items(moves: DataFrame, changed: DataFrame) -> DataFrame:
+    """The items (item_no) with a note that other items refuse ``now`` and did not ``before``, or the reverse."""
+    return (moves.where("is_submit").select("note_no", "item_no").join(changed, "note_no")
+            .where(_elsewhere("now") != _elsewhere("before")).select("item_no").distinct())
+
+
+def _micro(c: str) -> Column:
     """A quantity as an exact whole number of millionths (the stored scale), so the walk
     compares integers; ANSI casts fail loudly rather than overflow."""
-    c = F.col(c) if isinstance(c, str) else c
-    return (c.cast("decimal(38,6)") * 1_000_000).cast("long")
+    return (F.col(c).cast("decimal(38,6)") * 1_000_000).cast("long")
 
 
-def _chain_scan(undecided: DataFrame, per_note: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Resolves chains of notes that wait on one item only, in one pass per item.
+def _refusals(moves: DataFrame, order: Sequence[str]) -> DataFrame:
+    """item_no and note_no of every submit that would overdraw the item, given which notes are ``refused``
+    elsewhere.
 
-    ``undecided`` holds every move of the undecided notes with its accepted-only balance
-    before it (``p0 + __hp``, ``d0 + __hd``). A note whose moves on all other items fit even
-    the low balances is accepted exactly when it fits on the remaining item, so walking that
-    item's undecided moves in order, adding the moves of each note found accepted, decides
-    them one after another; the walk stops at the first note that also waits on another
-    item. The walk is a non-linear recurrence (accept, then deduct), which no window
-    function expresses, so it runs in pandas. It reads an item's moves batch by batch and
-    remembers only notes that are cancelled later. Returns note, __scan for the notes it decided.
+    Accepting a note and then deducting it is a non-linear recurrence, which no window function
+    expresses, so it runs in pandas. The walk reads an item's moves batch by batch and remembers only
+    accepted notes that are cancelled later.
     """
-    rows = (undecided.join(per_note, "note")
-            .select("sku", "note", "is_submit", *order, _micro("dp").alias("dp"),
-                    _micro("dd").alias("dd"), _micro(F.col("p0") + F.col("__hp")).alias("hp"),
-                    _micro(F.col("d0") + F.col("__hd")).alias("hd"),
-                    F.col("__fail").alias("fail"), F.col("__cancelled").alias("cancelled"),
-                    ((F.col("__n_unfit") == 0)
-                     | ((F.col("__n_unfit") == 1) & (F.col("__unfit_sku") == F.col("sku"))))
-                    .alias("alone")))
-    order_cols = list(order)
+    columns = ["item_no", "note_no", "is_submit", "settled", "cancelled", "refused", "dp", "dd", "p0", "d0"]
 
     def walk(batches):
         import pandas as pd
 
-        current, stopped = None, False
-        extra_p = extra_d = 0
-        seen: dict[str, bool] = {}
+        current, physical, declared = None, 0, 0
+        out: set[int] = set()
         for pdf in batches:
-            out_notes, out_v = [], []
-            cols = [pdf[c].tolist() for c in ("sku", "note", "is_submit", "fail", "cancelled",
-                                              "alone", "hp", "hd", "dp", "dd")]
-            for sku, note, is_submit, fail, cancelled, alone, hp, hd, dp, dd in zip(*cols):
-                if sku != current:
-                    current, stopped, extra_p, extra_d, seen = sku, False, 0, 0, {}
-                if stopped:
-                    continue
+            items, notes = [], []
+            for item, note, is_submit, settled, cancelled, refused, dp, dd, p0, d0 in zip(
+                    *[pdf[c].tolist() for c in columns]):
+                if item != current:
+                    current, physical, declared, out = item, p0, d0, set()
                 if is_submit:
-                    if fail:
-                        ok = False
-                    elif alone:
-                        ok = hp + extra_p + dp >= 0 and hd + extra_d + dd >= 0
-                    else:
-                        stopped = True
-                        continue
-                    if cancelled:
-                        seen[note] = ok
-                    out_notes.append(note)
-                    out_v.append(ok)
+                    fits = physical + dp >= 0 and declared + dd >= 0
+                    if not fits:
+                        items.append(item)
+                        notes.append(note)
+                    moved = fits and not refused
+                    if moved and cancelled:
+                        out.add(note)
                 else:
-                    accepted = seen.pop(note, None)
-                    if accepted is None:
-                        stopped = True
-                        continue
-                    ok = accepted
-                if ok:
-                    extra_p += dp
-                    extra_d += dd
-            yield pd.DataFrame({"note": pd.Series(out_notes, dtype="str"),
-                                "__scan": pd.Series(out_v, dtype="bool")})
+                    moved = settled or note in out
+                    out.discard(note)
+                if moved:
+                    physical += dp
+                    declared += dd
+            yield pd.DataFrame({"item_no": pd.Series(items, dtype="int64"),
+                                "note_no": pd.Series(notes, dtype="int64")})
 
     # Each item's moves are walked in order inside one partition: partitions are hashed by
-    # item and sorted by (item, order), and the walk resets at every new item.
-    per_item = (rows.repartition("sku").sortWithinPartitions("sku", *order_cols)
-                .mapInPandas(walk, schema="note string, __scan boolean"))
-    # A note resolved by one item's walk is never contradicted by another's; keep one row.
-    return per_item.groupBy("note").agg(F.bool_and("__scan").alias("__scan"))
+    # item and sorted by (item, order), and the walk starts anew at every item.
+    return (moves.repartition("item_no").sortWithinPartitions("item_no", *order).select(columns)
+            .mapInPandas(walk, schema="item_no long, note_no long"))
 
 
 @dataclass
