@@ -90,6 +90,29 @@ def test_long_chains_over_two_items_take_few_steps(spark, monkeypatch):
     assert len(steps) <= 15
 
 
+def test_items_are_walked_by_lists_of_moves(spark, monkeypatch):
+    """A history is one row for each item, or several rows if it is long, with the same verdicts."""
+    items, notes, events = scenario(3)
+    known, nt, ev = frames(spark, items, notes, events)
+    rows, runs, stage = [], [], stock.stage
+
+    def counting(df, name):
+        stored = stage(df, name)
+        if name == "histories":
+            rows.append((stored.count(), stored.select("item_no").distinct().count()))
+        return stored
+
+    monkeypatch.setattr(stock, "stage", counting)
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for batch in (usual, "2"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+        runs.append(sorted(map(tuple, stock.post_deliveries(known, stock.counted_events(ev, nt)).verdicts.collect())))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
+    assert runs[0] == runs[1]
+    (short, in_short), (long, in_long) = rows
+    assert short == in_short == in_long < long
+
+
 def test_result_does_not_depend_on_partitioning(spark):
     items, notes, events = scenario(3)
     known, nt, ev = frames(spark, items, notes, events)

@@ -197,25 +197,22 @@ def decide_deliveries(opening: DataFrame, moves: DataFrame, pending: DataFrame,
     if fixed is not None:
         state = state.unionByName(fixed.where("accepted").select(
             "note", F.lit(-1).cast("long").alias("note_no"), F.lit(True).alias("settled")))
-    returned = moves.where(~F.col("is_submit")).select("note", F.lit(True).alias("cancelled")).distinct()
-    moves = stage(moves.join(opening, "sku").join(state.join(returned, "note", "left"), "note").select(
-        "item_no", "note_no", "is_submit", *order, *[_micro(c).alias(c) for c in ("dp", "dd", "p0", "d0")],
-        "settled", F.coalesce("cancelled", F.lit(False)).alias("cancelled")), "moves")
+    histories = stage(_histories(moves, state, order).join(opening, "sku").select(
+        "item_no", "part", _micro("p0").alias("p0"), _micro("d0").alias("d0"), "notes", "amounts", "kinds"), "histories")
     n_items = opening.count()
-    refusals = stage(_refusals(moves.withColumn("refused", F.lit(False)), order), "refusals")
+    refusals = stage(_refusals(histories), "refusals")
     refused = stage(_refused_notes(refusals), "refused-notes")
     changed = refused.select("note_no", F.col("refused_by").alias("now"), F.lit(None).cast("long").alias("before"))
     while True:
-        again = stage(_affected_items(moves, changed), "affected-items")
+        again = stage(_affected_items(histories, changed), "affected-items")
         n_again = again.count()
         log.info("delivery posting: %d of %d items walk again", n_again, n_items)
         if not n_again:
             break
-        walking, kept = moves, None
+        walking, kept = histories, None
         if 2 * n_again < n_items:
-            walking, kept = moves.join(again, "item_no", "left_semi"), refusals.join(again, "item_no", "left_anti")
-        found = _refusals(walking.join(refused, "note_no", "left").withColumn(
-            "refused", _elsewhere("refused_by")).drop("refused_by"), order)
+            walking, kept = histories.join(again, "item_no", "left_semi"), refusals.join(again, "item_no", "left_anti")
+        found = _refusals(walking, _submits(walking).join(refused, "note_no").where(_elsewhere("refused_by")))
         refusals = stage(found if kept is None else found.unionByName(kept), "refusals")
         before, refused = refused, stage(_refused_notes(refusals), "refused-notes")
         changed = stage(refused.withColumnRenamed("refused_by", "now").join(
@@ -243,9 +240,9 @@ def _elsewhere(refused_by: str) -> Column:
     return F.coalesce(F.col(refused_by) != F.col("item_no"), F.lit(False))
 
 
-def _affected_items(moves: DataFrame, changed: DataFrame) -> DataFrame:
+def _affected_items(histories: DataFrame, changed: DataFrame) -> DataFrame:
     """The items (item_no) with a note that other items refuse ``now`` and did not ``before``, or the reverse."""
-    return (moves.where("is_submit").select("note_no", "item_no").join(changed, "note_no")
+    return (_submits(histories).join(changed, "note_no")
             .where(_elsewhere("now") != _elsewhere("before")).select("item_no").distinct())
 
 
@@ -255,47 +252,107 @@ def _micro(c: str) -> Column:
     return (F.col(c).cast("decimal(38,6)") * 1_000_000).cast("long")
 
 
-def _refusals(moves: DataFrame, order: Sequence[str]) -> DataFrame:
-    """item_no and note_no of every submit that would overdraw the item, given which notes are ``refused``
-    elsewhere.
+#: What a move is, as bits: a submit; the cancel of a note decided earlier; of a note that is cancelled later;
+#: on physical stock only.
+_SUBMIT, _SETTLED, _CANCELLED, _LENT = 1, 2, 4, 8
+
+
+def _histories(moves: DataFrame, state: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The moves of the notes in ``state``, by item and in order: sku, part, notes, amounts and kinds.
+
+    Every round of posting shuffles the moves. In lists they take a fraction of the bytes of single rows, as their
+    place stands for their time. An item with many moves has several parts, numbered in order.
+    """
+    def listed(batches):
+        import numpy as np
+        import pandas as pd
+
+        part = 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            sku = pdf["sku"].to_numpy()
+            starts = np.flatnonzero(np.append(True, sku[1:] != sku[:-1]))
+            lists = {name: np.split(pdf[c].to_numpy(), starts[1:])
+                     for name, c in (("notes", "note_no"), ("amounts", "amount"), ("kinds", "kind"))}
+            yield pd.DataFrame({"sku": sku[starts], "part": np.arange(part, part + len(starts)), **lists})
+            part += len(starts)
+
+    cancelled = F.max(~F.col("is_submit")).over(Window.partitionBy("note"))
+    bits = {_SUBMIT: F.col("is_submit"), _SETTLED: F.col("settled"), _CANCELLED: F.col("cancelled"),
+            _LENT: F.col("dd") != F.col("dp")}
+    kind = sum((F.when(is_set, bit).otherwise(0) for bit, is_set in bits.items()), F.lit(0))
+    return (moves.withColumn("cancelled", cancelled).join(state, "note")
+            .select("sku", *order, "note_no", _micro("dp").alias("amount"), kind.cast("tinyint").alias("kind"))
+            .repartition("sku").sortWithinPartitions("sku", *order).select("sku", "note_no", "amount", "kind")
+            .mapInPandas(listed, "sku string, part long, notes array<long>, amounts array<long>, kinds array<tinyint>"))
+
+
+def _submits(histories: DataFrame) -> DataFrame:
+    """item_no and note_no of every submit."""
+    return (histories.select("item_no", F.inline(F.arrays_zip("notes", "kinds")))
+            .where(F.col("kinds").bitwiseAND(F.lit(_SUBMIT).cast("tinyint")) != 0)
+            .select("item_no", F.col("notes").alias("note_no")))
+
+
+def _refusals(histories: DataFrame, elsewhere: DataFrame | None = None) -> DataFrame:
+    """item_no and note_no of every submit that would overdraw the item, given the notes that others refuse:
+    ``elsewhere`` has item_no and note_no of those.
 
     Accepting a note and then deducting it is a non-linear recurrence, which no window function
-    expresses, so it runs in pandas. The walk reads an item's moves batch by batch and remembers only
-    accepted notes that are cancelled later.
+    expresses, so it runs in pandas. The walk reads an item's history part by part and remembers only
+    accepted notes that are cancelled later, and the numbers of the notes refused elsewhere.
     """
-    columns = ["item_no", "note_no", "is_submit", "settled", "cancelled", "refused", "dp", "dd", "p0", "d0"]
+    columns = ["item_no", "part", "note_no", "p0", "d0", "notes", "amounts", "kinds"]
 
     def walk(batches):
+        from array import array
+
+        import numpy as np
         import pandas as pd
 
-        current, physical, declared = None, 0, 0
+        current, begun, physical, declared = None, False, 0, 0
         out: set[int] = set()
+        refused = array("q")
         for pdf in batches:
-            items, notes = [], []
-            for item, note, is_submit, settled, cancelled, refused, dp, dd, p0, d0 in zip(
-                    *[pdf[c].tolist() for c in columns]):
+            items, found = [], []
+            for item, part, note_no, p0, d0, notes, amounts, kinds in zip(*[pdf[c].tolist() for c in columns]):
                 if item != current:
-                    current, physical, declared, out = item, p0, d0, set()
-                if is_submit:
-                    fits = physical + dp >= 0 and declared + dd >= 0
-                    if not fits:
-                        items.append(item)
-                        notes.append(note)
-                    moved = fits and not refused
-                    if moved and cancelled:
-                        out.add(note)
-                else:
-                    moved = settled or note in out
-                    out.discard(note)
-                if moved:
-                    physical += dp
-                    declared += dd
+                    current, begun, out, refused = item, False, set(), array("q")
+                if part < 0:
+                    refused.append(note_no)
+                    continue
+                if not begun:
+                    begun, physical, declared = True, p0, d0
+                gone = np.isin(notes, np.frombuffer(refused, np.int64)).tolist() if refused else [False] * len(notes)
+                for note, amount, kind, is_gone in zip(notes.tolist(), amounts.tolist(), kinds.tolist(), gone):
+                    lent = kind & _LENT
+                    if kind & _SUBMIT:
+                        fits = physical + amount >= 0 and declared + (0 if lent else amount) >= 0
+                        if not fits:
+                            items.append(item)
+                            found.append(note)
+                        moved = fits and not is_gone
+                        if moved and kind & _CANCELLED:
+                            out.add(note)
+                    else:
+                        moved = kind & _SETTLED or note in out
+                        out.discard(note)
+                    if moved:
+                        physical += amount
+                        declared += 0 if lent else amount
             yield pd.DataFrame({"item_no": pd.Series(items, dtype="int64"),
-                                "note_no": pd.Series(notes, dtype="int64")})
-
-    # Each item's moves are walked in order inside one partition: partitions are hashed by
-    # item and sorted by (item, order), and the walk starts anew at every item.
-    return (moves.repartition("item_no").sortWithinPartitions("item_no", *order).select(columns)
+                                "note_no": pd.Series(found, dtype="int64")})
+
+    nothing = F.lit(0).cast("long")
+    rows = histories.withColumn("note_no", nothing).select(columns)
+    if elsewhere is not None:
+        rows = rows.unionByName(elsewhere.select(
+            "item_no", F.lit(-1).cast("long").alias("part"), "note_no", nothing.alias("p0"), nothing.alias("d0"),
+            *[F.lit(None).cast(histories.schema[c].dataType).alias(c) for c in ("notes", "amounts", "kinds")]))
+    # Each item is walked inside one partition: partitions are hashed by item and sorted by (item, part), with
+    # the notes refused elsewhere first, and the walk starts anew at every item.
+    return (rows.repartition("item_no").sortWithinPartitions("item_no", "part")
             .mapInPandas(walk, schema="item_no long, note_no long"))
 
 
@@ -313,7 +370,9 @@ def post_deliveries(items: DataFrame, counted: DataFrame, *,
     counted = stage(counted, "counted-events")
     opening = items.select("sku", nz("stock_physical").alias("p0"),
                            nz("stock_declared").alias("d0"))
-    moves = note_moves(counted, order)
+    # Dealt by note once, the events need no further shuffle to sum their lines by item.
+    by_note = counted.repartition("note")
+    moves = note_moves(by_note, order)
     pending = static_reasons(counted, items)
     verdicts = decide_deliveries(opening, moves, pending, order=order)
     cancels = counted.where(F.col("action") == "cancel").select("note").distinct() \
@@ -323,7 +382,7 @@ def post_deliveries(items: DataFrame, counted: DataFrame, *,
         (F.col("accepted") & F.col("__c").isNotNull()).alias("cancelled"))
     acc = verdicts.where("accepted").select("note")
     accepted_events = counted.join(acc, "note", "left_semi")
-    sums = (note_moves(accepted_events, order).groupBy("sku")
+    sums = (note_moves(by_note.join(acc, "note", "left_semi"), order).groupBy("sku")
             .agg(F.sum("dp").alias("__dp"), F.sum("dd").alias("__dd"),
                  F.bool_or((F.col("dp") != 0) | (F.col("dd") != 0)).alias("touched")))
     balances = opening.join(sums, "sku", "left").select(
