@@ -50,6 +50,18 @@ def test_goods_are_costed_when_they_leave(spark, ledger, scratch):
     assert {(row["month"], row["lending"]): tuple(row)[3:] for row in again.collect()} == found
 
 
+def test_months_are_written_without_a_shuffle(spark, ledger, scratch, monkeypatch):
+    plans, write = [], closing.write_documents
+
+    def noting(df, *where):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *where)
+
+    monkeypatch.setattr(closing, "write_documents", noting)
+    closing.monthly_inventory_close(spark, ledger, scratch + "/out")
+    assert len(plans) == 24 and not any("Exchange" in plan for plan in plans)
+
+
 def test_month_ends(spark, ledger, scratch):
     rows = closing.monthly_inventory_close(spark, ledger, scratch + "/out").collect()
     found = {(row["sku"], row["month"]): row for row in rows}

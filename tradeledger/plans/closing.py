@@ -49,11 +49,16 @@ def monthly_inventory_close(spark: SparkSession, tables_dir: str, out: str | Non
     history = stage(costs.price_history_rows(t.items, adjustments), "price-history")
     closed = stage(months.closings(t.items, moves, adjustments, history, first, last), "closings")
 
+    # An item's closings are joined to it once, so that the months need no shuffle of their own.
+    closings = F.collect_list(F.struct(
+        "month", F.col("closing_physical").alias("stock_physical"), F.col("closing_declared").alias("stock_declared"),
+        "cost_landed", "cost_declared")).alias("closings")
+    items = stage(t.items.drop("stock_physical", "stock_declared", "cost_landed", "cost_declared").join(
+        closed.groupBy("sku").agg(closings), "sku"), "closed-items")
+
     def close(month: dt.date) -> None:
-        now = closed.where(F.col("month") == month).select(
-            "sku", F.col("closing_physical").alias("stock_physical"), F.col("closing_declared").alias("stock_declared"),
-            "cost_landed", "cost_declared")
-        write_documents(t.items.drop(*now.columns[1:]).join(now, "sku"), f"{out}/{month:%Y-%m}", "stock_item")
+        now = F.filter("closings", lambda closing: closing["month"] == month)
+        write_documents(items.select("*", F.inline(now)), f"{out}/{month:%Y-%m}", "stock_item")
 
     ends = [dt.date(n // 12, n % 12 + 1, 1) for n in range(first.year * 12 + first.month - 1, last.year * 12 + last.month)]
     run_concurrently(
