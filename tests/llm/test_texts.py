@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,6 +147,18 @@ def test_languages_of_held_out_texts(spark):
     assert judged.select(language.identify(judged, nothing)["lang"].alias("lang")).distinct().collect()[0][0] == "und"
 
 
+def test_scoring_many_texts_takes_little_memory():
+    texts = ["some words that come again and again " * 60] * 500
+    grams, n = np.unique(language._grams(texts[:1])[0], return_counts=True)
+    models = language.LanguageModels.fit(pd.DataFrame({"lang": "x", "gram": grams.view(np.int64), "n": n}))
+    language._letters()
+    tracemalloc.start()
+    models.entropies(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30_000_000
+
+
 def test_long_texts_score_like_short_ones(monkeypatch):
     text = "a rather long text, cut in many places " * 20
     whole = language._grams(next(language._pieces([text]))[1])[0]
