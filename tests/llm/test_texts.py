@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradeledger.llm import html, jaccard, language, lines, mixing, packing, privacy, urls
+from tradeledger.sources import stage
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, n_removed string"
 
@@ -131,6 +132,27 @@ def test_similar_texts_match_brute_force(spark):
     assert jaccard.similar_texts(docs(spark, [])).count() == 0
 
 
+def test_shared_passages_alone_do_not_gather_texts(spark, monkeypatch):
+    """Every text quotes the one before it, which makes none of them similar; some also have near copies."""
+    rnd = random.Random(6)
+    words = [f"w{i}" for i in range(5000)]
+    passages = [rnd.choices(words, k=40) for _ in range(41)]
+    texts, expected = [], []
+    for number, (before, after) in enumerate(zip(passages, passages[1:])):
+        base = [*before, *rnd.choices(words, k=110), *after]
+        first = len(texts)
+        for _ in range({5: 3, 20: 15}.get(number, 1)):
+            copy = list(base)
+            copy[rnd.randrange(len(copy))] = "changed"
+            texts.append(" ".join(copy))
+            expected.append(first)
+    stored = {}
+    monkeypatch.setattr(jaccard, "stage", lambda df, name: stored.setdefault(name, stage(df, name)))
+    got = {r["id"]: r["component"] for r in jaccard.similar_texts(docs(spark, texts)).collect()}
+    assert got == dict(enumerate(expected))
+    assert {r["node"] for r in stored["similar-groups"].collect()} == {i for i, e in enumerate(expected) if expected.count(e) > 1}
+
+
 def test_languages_of_held_out_texts(spark):
     rnd = random.Random(2)
     kinds = {"x": "the and ing tion er".split(), "y": "der und keit sch ung".split()}

@@ -6,8 +6,10 @@ time, so the search narrows down first:
 1. Documents with equal sets of shingles are one from here on.
 2. Of each set only the beginning in one common order is looked at. Similar sets share a known
    number of shingles there, so a set without that many shared ones has no links.
-3. The others fall into groups that shared shingles connect, and into classes of similar size. Each
-   is searched by itself.
+3. The others fall into groups that connect sets with enough shared shingles, and into classes of
+   similar size. Each is searched by itself. For shingles that few sets have, every two sets are
+   counted; the others count as if any two sets shared them. So one quoted passage does not connect
+   texts that are otherwise different.
 4. Within a group a set is looked up among leaders only, by the number of inverted lists it
    occurs in. Distances (1 - similarity) obey the triangle inequality, so the followers of a
    leader need a look only if the leader is less than two thresholds away.
@@ -31,6 +33,10 @@ from pyspark.sql import functions as F
 from tradeledger.llm.joins import connected, counted
 from tradeledger.sources import stage
 
+#: Shingles of up to so many sets are counted by pairs of sets.
+_FEW_SETS = 8
+
+
 def shingles(text: str | None, words: int = 5) -> np.ndarray:
     """Sorted hashes of the text's distinct word sequences. Words are what white space separates,
     with A to Z in lower case; a text of fewer words is one shingle, one without words has none."""
@@ -151,6 +157,19 @@ def similar_sets(nodes: list, sets: list[np.ndarray], percent: int) -> Iterator[
             followers.append([x])
 
 
+def _close_pairs(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that may be similar, by the shingles in ``rare`` that both have, if they also
+    shared as many others as the one with fewer of those has (``n_often``)."""
+    sets = F.sort_array(F.collect_list(F.struct("node", "n", "n_often")))
+    pairs = (rare.groupBy("shingle").agg(sets.alias("sets")).select("sets", F.posexplode("sets").alias("at", "a"))
+             .select("a", F.explode(F.slice("sets", F.col("at") + 2, _FEW_SETS)).alias("b"))
+             .where((F.col("a.node") != F.col("b.node"))
+                    & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))))
+    return (pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+            .where(F.col("shared") + F.least("a.n_often", "b.n_often") > F.floor(F.least("a.n", "b.n") / 10))
+            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
+
+
 def similar_texts(docs: DataFrame, text: str = "text", id: str = "doc_id", *, words: int = 5,
                   percent: int = 80, block: int = 1_000_000, sample: int = 5_000) -> DataFrame:
     """Per row of ``docs``: id, n_shingles and component, the smallest id among the rows that
@@ -186,21 +205,36 @@ def similar_texts(docs: DataFrame, text: str = "text", id: str = "doc_id", *, wo
     by_shingle = Window.partitionBy("shingle")
     shared = stage(
         distinct.select("node", "n", F.explode("start").alias("shingle"))
-        .withColumns({"first": F.min("node").over(by_shingle), "last": F.max("node").over(by_shingle)})
-        .where("first != last").select("node", "n", "shingle"), "shared-shingles")
+        .withColumns({"first": F.min("node").over(by_shingle), "last": F.max("node").over(by_shingle),
+                      "often": F.count(F.lit(1)).over(by_shingle) > _FEW_SETS})
+        .where("first != last").select("node", "n", "shingle", "often"), "shared-shingles")
     smallest = F.ceil(F.col("n") * percent / 100 - 1e-6)
-    likely = stage(shared.groupBy("node", "n").count()
-                   .where(F.col("count") > F.floor(smallest / 10)).select("node", "n"), "likely-similar")
-    ties = (shared.join(counted(likely.select("node")), "node", "left_semi")
-            .select(F.col("node").alias("a"), F.min("node").over(by_shingle).alias("b")))
+    likely = stage(shared.groupBy("node", "n").agg(F.count(F.lit(1)).alias("count"), F.count_if("often").alias("n_often"))
+                   .where(F.col("count") > F.floor(smallest / 10))
+                   .select("node", "n", "n_often", (F.col("n_often") > F.floor(smallest / 10)).alias("by_often")),
+                   "likely-similar")
+    ties = stage(_close_pairs(shared.where("not often").join(counted(likely), ["node", "n"]), percent).unionByName(
+        shared.where("often").join(counted(likely.where("by_often").select("node", "n")), ["node", "n"], "left_semi")
+        .select(F.col("node").alias("a"), F.min("node").over(by_shingle).alias("b")).where("a != b").distinct()), "ties")
+    tied = connected(ties)
     # Similar sets have similar sizes: each is searched with its own size class and the next.
     size_class = F.floor(F.log("n") / math.log(100 / percent * 1.0001)).cast("int")
     parts = Window.partitionBy("component", "size_class")
     groups = stage(
-        connected(ties.distinct()).unionByName(ties.select(F.col("b").alias("node"), F.col("b").alias("component")))
-        .distinct().join(likely.groupBy("node").agg(F.max("n").alias("n")), "node")
-        .withColumn("size_class", F.explode(F.array(size_class, size_class + 1)))
-        .withColumn("parts", F.ceil(F.sum("n").over(parts) / block).cast("int")), "similar-groups")
+        tied.unionByName(tied.select(F.col("component").alias("node"), "component").distinct())
+        .join(likely.groupBy("node").agg(F.max("n").alias("n")), "node")
+        .withColumn("own_class", size_class)
+        .withColumn("size_class", F.explode(F.array(F.col("own_class"), F.col("own_class") + 1)))
+        .withColumns({"total": F.sum("n").over(parts), "largest": F.max("own_class").over(parts),
+                      "sets": F.count(F.lit(1)).over(parts)})
+        # Without a set of its own class, a group holds only what the class below searches already.
+        .where("largest = size_class and sets > 1")
+        .select("node", "n", "component", "size_class", F.ceil(F.col("total") / block).cast("int").alias("parts"),
+                (F.col("total") <= block / 10).alias("small")), "similar-groups")
+    # Small groups go to Python together, since each call takes longer than most of their searches.
+    together = max(docs.sparkSession.sparkContext.defaultParallelism,
+                   4 * (groups.where("small").agg(F.sum("n")).first()[0] or 0) // block)
+    bunch = F.when(F.col("small"), F.pmod(F.xxhash64("component", "size_class"), F.lit(together)))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -208,19 +242,20 @@ def similar_texts(docs: DataFrame, text: str = "text", id: str = "doc_id", *, wo
                 hashes=[shingles(t, words).view(np.int64) for t in batch["text"]])
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id")
-        found = similar_sets(rows["id"].tolist(), [np.asarray(h).view(np.uint64) for h in rows["hashes"]],
-                             percent)
-        return pd.DataFrame(list(found), columns=["a", "b"])
+        found = []
+        for _, group in rows.sort_values("id").groupby(["component", "size_class"]):
+            found += similar_sets(group["id"].tolist(), [np.asarray(h).view(np.uint64) for h in group["hashes"]], percent)
+        return pd.DataFrame(found, columns=["a", "b"])
 
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     pairs = groups.select(
-        F.col("node").alias("id"), "component", "size_class", own.alias("own"),
+        F.col("node").alias("id"), "component", "size_class", bunch.alias("bunch"), own.alias("own"),
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     members = texts.join(counted(groups.select(F.col("node").alias("id")).distinct()), "id", "left_semi") \
         .mapInPandas(hashed, f"id {kind}, hashes array<long>")
     links = (members.join(counted(pairs), "id")
-             .groupBy("component", "size_class", F.least("own", "other"), F.greatest("own", "other"))
+             .groupBy("bunch", *[F.when(F.col("bunch").isNull(), F.col(c)) for c in ("component", "size_class")],
+                      F.least("own", "other"), F.greatest("own", "other"))
              .applyInPandas(search, f"a {kind}, b {kind}"))
     linked = connected(links)
     copies = filled.groupBy("whole").agg(F.min("id").alias("node"), F.max("id").alias("last"))
