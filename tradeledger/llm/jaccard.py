@@ -17,12 +17,10 @@ time, so the search narrows down first:
 
 from __future__ import annotations
 
-import heapq
 import math
-from bisect import bisect_left
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -87,7 +85,7 @@ class _Leaders:
 
     def __init__(self) -> None:
         self.sets: list[np.ndarray] = []
-        self.lists: dict[int, list[int]] = defaultdict(list)
+        self.lists: dict[int, array] = defaultdict(lambda: array("i"))
 
     def add(self, hashes: np.ndarray) -> int:
         for h in hashes.tolist():
@@ -96,22 +94,15 @@ class _Leaders:
         return len(self.sets) - 1
 
     def sharing(self, hashes: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
-        """Leaders that share at least ``least`` elements, with that number. Merges the short
-        inverted lists; a leader found there often enough is then looked up in the long ones."""
-        lists = sorted((self.lists[h] for h in hashes.tolist() if h in self.lists), key=len)
+        """Leaders that share at least ``least`` elements, with that number."""
+        lists = [np.frombuffer(self.lists[h], np.int32) for h in hashes.tolist() if h in self.lists]
         if len(lists) < least:
             return
-        skip = min(least - 1, int(least / (0.0085 * math.log2(len(lists[-1]) + 1) + 1)))
-        short, long = lists[:len(lists) - skip], lists[len(lists) - skip:]
-        for leader, places in groupby(heapq.merge(*short)):
-            count = sum(1 for _ in places)
-            if count < least - skip:
-                continue
-            for one in long:
-                at = bisect_left(one, leader)
-                count += at < len(one) and one[at] == leader
-            if count >= least:
-                yield leader, count
+        shared = np.bincount(np.concatenate(lists))
+        # No view of the lists may be left when the caller adds to them.
+        lists.clear()
+        found = np.flatnonzero(shared >= least)
+        yield from zip(found.tolist(), shared[found].tolist())
 
 
 def similar_sets(nodes: list, sets: list[np.ndarray], percent: int) -> Iterator[tuple]:
