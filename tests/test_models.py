@@ -3,8 +3,11 @@ models, including odd rows: unknown items, bad quantities, replays, late and ear
 
 import datetime as dt
 import random
+import time
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tests.builders import D, event, item, note, table
@@ -113,6 +116,24 @@ def test_items_are_walked_by_lists_of_moves(spark, monkeypatch):
     assert short == in_short == in_long < long
 
 
+def test_item_with_many_parts_looks_up_refused_notes_quickly(spark, monkeypatch):
+    histories = spark.createDataFrame([], "item_no long, part long, p0 long, d0 long, notes array<long>, "
+                                          "amounts array<long>, kinds array<tinyint>")
+    monkeypatch.setattr(type(histories), "mapInPandas", lambda df, walk, schema: walk)
+    walk = stock._refusals(histories)
+    parts, refused = 400, np.random.default_rng(1).permutation(300_000) * 20_000
+    elsewhere = pd.DataFrame({"item_no": 0, "part": -1, "note_no": refused, "p0": 0, "d0": 0,
+                              "notes": None, "amounts": None, "kinds": None})
+    # Every second note is refused elsewhere, so the stock just lasts.
+    moves = pd.DataFrame({"item_no": 0, "part": range(parts), "note_no": 0, "p0": parts // 2, "d0": parts // 2,
+                          "notes": [np.array([n * 10_000]) for n in range(parts)],
+                          "amounts": [np.array([-1])] * parts, "kinds": [np.array([1])] * parts})
+    begun = time.process_time()
+    assert sum(map(len, walk(iter([elsewhere, moves])))) == 0
+    assert time.process_time() - begun < 10
+    assert sum(map(len, walk(iter([moves])))) == parts // 2
+
+
 def test_result_does_not_depend_on_partitioning(spark):
     items, notes, events = scenario(3)
     known, nt, ev = frames(spark, items, notes, events)

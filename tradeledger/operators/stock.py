@@ -324,7 +324,9 @@ def _refusals(histories: DataFrame, elsewhere: DataFrame | None = None) -> DataF
                     continue
                 if not begun:
                     begun, physical, declared = True, p0, d0
-                gone = np.isin(notes, np.frombuffer(refused, np.int64)).tolist() if refused else [False] * len(notes)
+                    # Sorted once, as an item with many moves has many parts to look up.
+                    ordered = np.sort(np.array(refused, dtype=np.int64))
+                gone = (ordered.searchsorted(notes, side="right") > ordered.searchsorted(notes)).tolist()
                 for note, amount, kind, is_gone in zip(notes.tolist(), amounts.tolist(), kinds.tolist(), gone):
                     lent = kind & _LENT
                     if kind & _SUBMIT:
