@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import D, event, item, note, write_tables
 from tests.models import post_sequentially
 from tests.test_models import scenario
-from tradeledger.operators import costs
+from tradeledger.operators import costs, stock
 from tradeledger.operators.catalog import known_items
 from tradeledger.plans.common import Tables
 from tradeledger.plans.streaming_jobs import cost_stream_posting, delivery_stream_posting
@@ -65,6 +65,22 @@ def test_delivery_stream_equals_arrival_order_posting_across_restarts(spark, scr
     assert got == want
 
 
+def test_delivery_stream_joins_events_to_notes_once_per_batch(spark, scratch, monkeypatch):
+    read = []
+    decide = stock.decide_deliveries
+
+    def decided(opening, moves, pending, **options):
+        read.extend(moves.inputFiles() + pending.inputFiles())
+        return decide(opening, moves, pending, **options)
+
+    monkeypatch.setattr(stock, "decide_deliveries", decided)
+    folder = write_tables(spark, f"{scratch}/tables", {
+        "stock_item": [item("A", 5, 5)], "delivery_note": [note("N", [("A", 2)])]})
+    land_files(f"{folder}/delivery_event.parquet", "delivery_event", [[event(1, "N", "submit", 0, 0)]])
+    assert delivery_stream_posting(spark, folder, out=f"{scratch}/run").first()["stock_physical"] == 3
+    assert read and not any("delivery_note.parquet" in file for file in read)
+
+
 def test_cost_stream_equals_batch_costs_and_history(spark, scratch):
     rnd = random.Random(7)
     base = dt.datetime(2025, 6, 1)

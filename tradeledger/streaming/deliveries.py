@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.functions import dec, nz
 from tradeledger.operators import stock
+from tradeledger.sources import stage
 from tradeledger.streaming import state as st
 
 ORDER = stock.ARRIVAL_ORDER
@@ -79,8 +80,9 @@ class DeliveryBatchPoster:
         prior = latest_notes(st.read_part(spark, state, "notes", before=batch_id))
         opening = current_balances(spark, self.items, state, before=batch_id)
 
-        counted = self.counted(events, prior)
-        moves = stock.note_moves(counted, ORDER)
+        # Stored once, since what follows reads the events with their lines several times.
+        counted = stage(self.counted(events, prior), "counted-events")
+        moves = stock.note_moves(counted.repartition("note"), ORDER)
         pending = stock.static_reasons(counted, self.items)
         fixed = None
         if prior is not None:
